@@ -46,7 +46,7 @@ def parse_utc_text(text: Column) -> Column:
 
 def one_decimal(x: Column) -> Column:
     """The double's exact value with one decimal, ties to even, no grouping."""
-    return F.format_number(x, "0.0")
+    return F.call_function("format_number", x, F.lit("0.0"))
 
 
 def title(incident_type: Column) -> Column:

@@ -8,8 +8,10 @@ Parquet pruning and pushdown reach the scan.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from rackwatch.operators import quality, windows
+from rackwatch.config import DEFAULT_INCIDENTS, IncidentConfig
+from rackwatch.operators import audits, incident_reports, incidents, quality, rules, series, windows
 from rackwatch.session import use_utc
 from rackwatch.sources import tables
 from rackwatch.sources.topic import parse_strict, parse_telemetry
@@ -117,3 +119,165 @@ def peak_breach_report(spark: SparkSession, root: str) -> DataFrame:
 
 def metric_correlation_report(spark: SparkSession, root: str) -> DataFrame:
     return windows.metric_correlation(valid(spark, root))
+
+
+# -- per-server series -------------------------------------------------------
+
+def event_time_order_report(spark: SparkSession, root: str) -> DataFrame:
+    return series.event_time_order(valid(spark, root))
+
+
+def step_jumps_report(spark: SparkSession, root: str) -> DataFrame:
+    return series.step_jumps(valid(spark, root))
+
+
+def smooth_metric_report(spark: SparkSession, root: str) -> DataFrame:
+    return series.smooth_metric(valid(spark, root))
+
+
+def sample_gaps_report(spark: SparkSession, root: str) -> DataFrame:
+    return series.sample_gaps(valid(spark, root))
+
+
+def duplicate_samples_report(spark: SparkSession, root: str) -> DataFrame:
+    return series.duplicate_samples(valid(spark, root))
+
+
+# -- audits -----------------------------------------------------------------
+
+def topology_audit_report(spark: SparkSession, root: str) -> DataFrame:
+    return audits.topology_audit(valid(spark, root), tables.read_inventory(spark, root))
+
+
+def coverage_audit_report(spark: SparkSession, root: str) -> DataFrame:
+    return audits.coverage_audit(feed(spark, root), tables.read_inventory(spark, root))
+
+
+def shard_ranges_report(spark: SparkSession, root: str, shards: int = 4) -> DataFrame:
+    use_utc(spark)
+    return audits.shard_ranges(tables.read_inventory(spark, root), shards)
+
+
+def feed_lag_report(spark: SparkSession, root: str) -> DataFrame:
+    return audits.feed_lag(feed(spark, root))
+
+
+def watermark_late_data_report(spark: SparkSession, root: str) -> DataFrame:
+    return audits.watermark_late_data(feed(spark, root))
+
+
+# -- rules and incidents -------------------------------------------------------
+
+def rule_metric_report(spark: SparkSession, root: str) -> DataFrame:
+    return rules.rule_metric(valid(spark, root))
+
+
+def alert_band_report(spark: SparkSession, root: str) -> DataFrame:
+    return rules.alert_band(valid(spark, root))
+
+
+def apply_rules_report(spark: SparkSession, root: str) -> DataFrame:
+    applied = rules.apply_rules(valid(spark, root), tables.read_rules(spark, root))
+    return applied.drop("code", "rule_order")
+
+
+def _standard_detection(spark: SparkSession, root: str, config: IncidentConfig = DEFAULT_INCIDENTS):
+    v = valid(spark, root)
+    banded = rules.with_band(rules.rule_values(v, config.rules))
+    phased, events = incidents.detection_frames(banded, config, incidents.latest_timestamp(v))
+    return v, phased, events
+
+
+def confirmation_counts_report(spark: SparkSession, root: str) -> DataFrame:
+    counted = incidents.confirmation_counts(rules.with_band(rules.rule_values(valid(spark, root))))
+    return counted.select(
+        "server_id", "incident_type", "timestamp", "band", "crit_count", "warn_count", "rec_count"
+    )
+
+
+def incident_phases_report(spark: SparkSession, root: str) -> DataFrame:
+    _, phased, _ = _standard_detection(spark, root)
+    return phased.select("server_id", "incident_type", "timestamp", "band", "timed_out", "phase")
+
+
+def incident_events(spark: SparkSession, root: str) -> DataFrame:
+    """Incident events of the five standard rules, timeouts and sweep included."""
+    _, _, events = _standard_detection(spark, root)
+    return incidents.project_events(events)
+
+
+def incident_ids_report(spark: SparkSession, root: str) -> DataFrame:
+    return incident_events(spark, root).select(
+        "server_id", "incident_type", "timestamp", "event_type", "incident_id", "first_seen"
+    )
+
+
+def timeout_incidents_report(spark: SparkSession, root: str) -> DataFrame:
+    _, _, events = _standard_detection(spark, root)
+    return incidents.project_events(events.filter(F.col("is_timeout")))
+
+
+def open_warning_report(spark: SparkSession, root: str) -> DataFrame:
+    ev = incident_events(spark, root)
+    return ev.filter((F.col("event_type") == incidents.OPENED) & (F.col("severity") == incidents.WARNING))
+
+
+def escalate_critical_report(spark: SparkSession, root: str) -> DataFrame:
+    ev = incident_events(spark, root)
+    return ev.filter(
+        F.col("event_type").isin(incidents.OPENED, incidents.ESCALATED) & (F.col("severity") == incidents.CRITICAL)
+    )
+
+
+def start_recovery_report(spark: SparkSession, root: str) -> DataFrame:
+    return incident_events(spark, root).filter(F.col("event_type") == incidents.RECOVERY_STARTED)
+
+
+def close_incident_report(spark: SparkSession, root: str) -> DataFrame:
+    _, _, events = _standard_detection(spark, root)
+    closes = events.filter((F.col("event_type") == incidents.CLOSED) & ~F.col("is_timeout"))
+    return incidents.project_events(closes)
+
+
+def dedup_notifications_report(spark: SparkSession, root: str) -> DataFrame:
+    _, _, events = _standard_detection(spark, root)
+    return incident_reports.episodes(events)
+
+
+def notification_feed_report(spark: SparkSession, root: str) -> DataFrame:
+    return incident_reports.notification_feed(incident_events(spark, root))
+
+
+def alert_messages_report(spark: SparkSession, root: str) -> DataFrame:
+    return incident_events(spark, root).select("server_id", "incident_type", "timestamp", "event_type", "message")
+
+
+def incident_state_report(spark: SparkSession, root: str) -> DataFrame:
+    _, phased, events = _standard_detection(spark, root)
+    return incident_reports.incident_state(phased, events)
+
+
+def fleet_status_report(spark: SparkSession, root: str) -> DataFrame:
+    v, phased, events = _standard_detection(spark, root)
+    return incident_reports.fleet_status(v, incident_reports.incident_state(phased, events))
+
+
+def incident_durations_report(spark: SparkSession, root: str) -> DataFrame:
+    return incident_reports.incident_durations(incident_events(spark, root))
+
+
+def rack_incident_rollup_report(spark: SparkSession, root: str) -> DataFrame:
+    return incident_reports.rack_incident_rollup(incident_events(spark, root))
+
+
+def open_incidents_report(spark: SparkSession, root: str) -> DataFrame:
+    """Incidents not yet closed after all readings (no end-of-input sweep)."""
+    _, _, events = _standard_detection(spark, root)
+    return incident_reports.open_incidents(events.filter(~F.col("is_sweep")))
+
+
+def custom_rule_events(spark: SparkSession, root: str) -> DataFrame:
+    """Incident events for every rule of the rule table."""
+    v = valid(spark, root)
+    values = rules.rule_values_from_table(v, tables.read_rules(spark, root))
+    return incidents.detect(values, DEFAULT_INCIDENTS, incidents.latest_timestamp(v))
