@@ -17,8 +17,12 @@ def exact_avg_2dp(c: Column) -> Column:
 
 
 def round_2dp(c: Column) -> Column:
-    """Round a double to 2 places, halves away from zero, on its decimal text."""
-    return F.round(c.cast(EXACT), 2).cast(T.DoubleType())
+    """Round a double to 2 places, halves away from zero, on its decimal text.
+
+    NaN, infinities and values too large for the decimal keep Spark's
+    double rounding.
+    """
+    return F.coalesce(F.round(c.try_cast(EXACT), 2).cast(T.DoubleType()), F.round(c, 2))
 
 
 def utc_text(ts: Column) -> Column:
