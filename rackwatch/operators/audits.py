@@ -2,14 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from rackwatch.functions import checks
 from rackwatch.sources.topic import parse_telemetry, producer_values
 
-EMPTY_STRINGS = F.array().cast("array<string>")
+def empty_strings() -> Column:
+    return F.array().cast("array<string>")
 
 
 def topology_audit(valid: DataFrame, inventory: DataFrame) -> DataFrame:
@@ -20,7 +21,7 @@ def topology_audit(valid: DataFrame, inventory: DataFrame) -> DataFrame:
     joined = seen.join(listed, "server_id", "left").select(
         "server_id",
         "telemetry_racks",
-        F.coalesce(F.col("inventory_racks"), EMPTY_STRINGS).alias("inventory_racks"),
+        F.coalesce(F.col("inventory_racks"), empty_strings()).alias("inventory_racks"),
     )
     multiple = F.size("telemetry_racks") >= 2
     mismatch = (F.size("inventory_racks") > 0) & (F.col("inventory_racks") != F.col("telemetry_racks"))
@@ -44,7 +45,7 @@ def coverage_audit(feed: DataFrame, inventory: DataFrame) -> DataFrame:
     expected = inventory.filter(F.col("decommissioned_at").isNull()).select("server_id").distinct()
     reported = per_server.select("server_id")
     missing = expected.join(reported, "server_id", "left_anti").select(
-        "server_id", F.lit("not_reported").alias("issue"), EMPTY_STRINGS.alias("feeds")
+        "server_id", F.lit("not_reported").alias("issue"), empty_strings().alias("feeds")
     )
     return multiple.unionByName(missing)
 

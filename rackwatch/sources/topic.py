@@ -48,13 +48,15 @@ def parse_iso_timestamp(text: Column) -> Column:
     return F.when(text.rlike(ISO_TIMESTAMP_PATTERN), zoned.try_cast(T.TimestampType()))
 
 
-def value_text(value: Column = F.col("value")) -> Column:
+def value_text(value: Column | None = None) -> Column:
     """The message value as UTF-8 text."""
+    value = F.col("value") if value is None else value
     return value.cast(T.StringType())
 
 
-def telemetry_struct(value: Column = F.col("value")) -> Column:
+def telemetry_struct(value: Column | None = None) -> Column:
     """Typed struct of the 13 fields, parsed leniently from a message value."""
+    value = F.col("value") if value is None else value
     return F.from_json(value_text(value), WIRE_SCHEMA)
 
 
@@ -167,19 +169,22 @@ def parse_strict(feed: DataFrame) -> tuple[DataFrame, DataFrame]:
     return accepted, rejected
 
 
-def producer_header(headers: Column = F.col("headers")) -> Column:
+def producer_header(headers: Column | None = None) -> Column:
     """Value of the message's ``producer`` header as text, NULL if absent."""
+    headers = F.col("headers") if headers is None else headers
     return F.try_element_at(producer_values(headers), F.lit(1))
 
 
-def producer_values(headers: Column = F.col("headers")) -> Column:
+def producer_values(headers: Column | None = None) -> Column:
     """All ``producer`` header values of a message, as text (NULL headers: NULL)."""
+    headers = F.col("headers") if headers is None else headers
     found = F.filter(headers, lambda h: h["key"] == F.lit("producer"))
     return F.transform(found, lambda h: h["value"].cast(T.StringType()))
 
 
-def payload_keys(value: Column = F.col("value")) -> Column:
+def payload_keys(value: Column | None = None) -> Column:
     """Top-level field names of a JSON object payload; NULL if not an object."""
+    value = F.col("value") if value is None else value
     return F.map_keys(F.from_json(value_text(value), T.MapType(T.StringType(), T.StringType())))
 
 
