@@ -59,16 +59,18 @@ EVENT_COLUMNS = (
 )
 
 
-def _running(*partition: str) -> Window:
-    return (
-        Window.partitionBy(*partition)
-        .orderBy("pos")
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    )
+def _ordered() -> Window:
+    """Event-time order within a key.  Every window of the detector uses
+    this one specification, so the plan sorts once after its one shuffle."""
+    return Window.partitionBy(*KEY).orderBy(*ORDER)
+
 
+def _running() -> Window:
+    return _ordered().rowsBetween(Window.unboundedPreceding, Window.currentRow)
 
-def _before(*partition: str) -> Window:
-    return Window.partitionBy(*partition).orderBy("pos").rowsBetween(Window.unboundedPreceding, -1)
+
+def _before() -> Window:
+    return _ordered().rowsBetween(Window.unboundedPreceding, -1)
 
 
 def confirmation_counts(banded: DataFrame) -> DataFrame:
@@ -79,12 +81,12 @@ def confirmation_counts(banded: DataFrame) -> DataFrame:
     readings; rec: recovery readings since the last warning-or-worse one
     (neutral readings leave it unchanged).  Silences reset nothing.
     """
-    ordered = Window.partitionBy(*KEY).orderBy(*ORDER)
-    run = _running(*KEY)
+    run = _running()
     b = F.col("band")
     breach = b.isin("critical", "warning")
-    df = banded.withColumn("pos", F.row_number().over(ordered))
-    df = df.withColumn("_rec_total", F.sum(F.when(b == "recovery", 1).otherwise(0)).over(run))
+    df = banded.withColumn("pos", F.row_number().over(_ordered())).withColumn(
+        "_rec_total", F.sum(F.when(b == "recovery", 1).otherwise(0)).over(run)
+    )
     return df.select(
         *banded.columns,
         "pos",
@@ -104,47 +106,59 @@ def confirmation_counts(banded: DataFrame) -> DataFrame:
 
 
 def incident_phases(counted: DataFrame, config: IncidentConfig = DEFAULT_INCIDENTS) -> DataFrame:
-    """Adds ``gap``, ``seg``, ``phase``, ``prev_phase`` and ``timed_out``.
+    """Adds ``gap``, ``phase``, ``prev_phase`` and ``timed_out``.
 
     ``gap``: the reading follows a silence of the timeout or more on its key;
     ``prev_phase``: the phase in force just before the reading (NORMAL after
     a timeout); ``timed_out``: a non-NORMAL phase was closed by that silence.
+
+    Runs of hot and cool trigger rows are numbered within silence-free
+    segments without partitioning by segment: a value is taken from the
+    current segment when its running position is at or after the
+    segment's first position.
     """
-    key_run = _running(*KEY)
-    by_pos = Window.partitionBy(*KEY).orderBy("pos")
+    ordered, run, before = _ordered(), _running(), _before()
+    pos = F.col("pos")
     micros = F.unix_micros(F.col("timestamp"))
-    prev_micros = F.lag(micros).over(by_pos)
     if config.timeout_micros is None:
         gap = F.lit(False)
     else:
-        gap = F.coalesce(micros - prev_micros >= F.lit(config.timeout_micros), F.lit(False))
-    df = counted.withColumn("gap", gap)
-    df = df.withColumn("seg", F.sum(F.col("gap").cast("int")).over(key_run))
-
+        gap = F.coalesce(micros - F.lag(micros).over(ordered) >= F.lit(config.timeout_micros), F.lit(False))
     hot_crit = F.col("crit_count") >= config.critical_confirmations
     hot_warn = (F.col("band") == "warning") & (F.col("warn_count") >= config.warning_confirmations)
     kind = F.when(hot_crit | hot_warn, F.lit("H")).when(F.col("band") == "recovery", F.lit("C"))
-    df = df.withColumn("_kind", kind).withColumn("_hot_crit", hot_crit)
+    df = counted.withColumn("gap", gap).withColumn("_kind", kind).withColumn("_hot_crit", hot_crit)
 
-    seg_key = (*KEY, "seg")
-    prev_kind = F.last("_kind", ignorenulls=True).over(_before(*seg_key))
-    df = df.withColumn(
-        "_run_start",
-        F.col("_kind").isNotNull() & (prev_kind.isNull() | (prev_kind != F.col("_kind"))),
+    df = df.select(
+        "*",
+        F.max(F.when(F.col("gap") | (pos == 1), pos)).over(run).alias("_seg_start"),
+        F.max(F.when(F.col("_kind").isNotNull(), pos)).over(before).alias("_last_trig_before"),
+        F.last("_kind", ignorenulls=True).over(before).alias("_last_kind_before"),
+        F.max(F.when(F.col("_hot_crit"), pos)).over(run).alias("_last_crit_pos"),
     )
-    seg_run = _running(*seg_key)
-    df = (
-        df.withColumn("_run_kind", F.last("_kind", ignorenulls=True).over(seg_run))
-        .withColumn("_run_start_pos", F.max(F.when(F.col("_run_start"), F.col("pos"))).over(seg_run))
-        .withColumn("_run_index", F.sum(F.col("_run_start").cast("int")).over(seg_run))
-        .withColumn("_last_crit_pos", F.max(F.when(F.col("_hot_crit"), F.col("pos"))).over(key_run))
+    prev_kind = F.when(F.col("_last_trig_before") >= F.col("_seg_start"), F.col("_last_kind_before"))
+    run_start = F.col("_kind").isNotNull() & (prev_kind.isNull() | (prev_kind != F.col("_kind")))
+    first_run_start = run_start & prev_kind.isNull()
+    df = df.select(
+        "*",
+        F.max(F.when(run_start, pos)).over(run).alias("_run_start_raw"),
+        F.max(F.when(first_run_start, pos)).over(run).alias("_first_run_raw"),
+        F.max(F.when(F.col("_kind").isNotNull(), pos)).over(run).alias("_last_trig"),
+        F.last("_kind", ignorenulls=True).over(run).alias("_run_kind_raw"),
+    )
+    in_run = F.coalesce(F.col("_last_trig") >= F.col("_seg_start"), F.lit(False))
+    df = df.select(
+        "*",
+        F.when(in_run, F.col("_run_start_raw")).alias("_run_start_pos"),
+        F.when(in_run, F.col("_run_kind_raw")).alias("_run_kind"),
+        (in_run & (F.col("_first_run_raw") == F.col("_run_start_raw"))).alias("_first_run"),
     )
     close_candidate = (
         (F.col("_kind") == "C")
-        & (F.col("pos") > F.col("_run_start_pos"))
+        & (pos > F.col("_run_start_pos"))
         & (F.col("rec_count") >= config.recovery_confirmations)
     )
-    df = df.withColumn("_last_close_pos", F.max(F.when(close_candidate, F.col("pos"))).over(key_run))
+    df = df.withColumn("_last_close_pos", F.max(F.when(close_candidate, pos)).over(run))
     phase = (
         F.when(F.col("_run_kind").isNull(), NORMAL)
         .when(
@@ -153,18 +167,19 @@ def incident_phases(counted: DataFrame, config: IncidentConfig = DEFAULT_INCIDEN
                 F.coalesce(F.col("_last_crit_pos") >= F.col("_run_start_pos"), F.lit(False)), CRITICAL
             ).otherwise(WARNING),
         )
-        .when(F.col("_run_index") == 1, NORMAL)
+        .when(F.col("_first_run"), NORMAL)
         .when(F.coalesce(F.col("_last_close_pos") >= F.col("_run_start_pos"), F.lit(False)), NORMAL)
         .otherwise(RECOVERY)
     )
     df = df.withColumn("phase", phase)
-    last_phase = F.coalesce(F.lag("phase").over(by_pos), F.lit(NORMAL))
+    last_phase = F.coalesce(F.lag("phase").over(ordered), F.lit(NORMAL))
     df = df.withColumn("timed_out", F.col("gap") & (last_phase != NORMAL)).withColumn(
         "prev_phase", F.when(F.col("gap"), F.lit(NORMAL)).otherwise(last_phase)
     )
     return df.drop(
-        "_kind", "_hot_crit", "_run_start", "_run_kind", "_run_start_pos", "_run_index",
-        "_last_crit_pos", "_last_close_pos",
+        "_kind", "_hot_crit", "_seg_start", "_last_trig_before", "_last_kind_before", "_last_crit_pos",
+        "_run_start_raw", "_first_run_raw", "_last_trig", "_run_kind_raw", "_run_start_pos", "_run_kind",
+        "_first_run", "_last_close_pos",
     )
 
 
@@ -192,7 +207,7 @@ def event_rows(
     Each reading yields at most two events (its change, then a timeout),
     generated in place so the key partitioning is kept.
     """
-    by_pos = Window.partitionBy(*KEY).orderBy("pos")
+    by_pos = _ordered()
     change = _transition_type(F.col("prev_phase"), F.col("phase"))
     if config.timeout_micros is None:
         timeout = F.lit(False)

@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 
 from rackwatch.config import DEFAULT_INCIDENTS, IncidentConfig
 from rackwatch.operators import audits, incident_reports, incidents, quality, rules, series, windows
-from rackwatch.session import use_utc
-from rackwatch.sources import tables
+from rackwatch.session import new_work_dir, use_utc
+from rackwatch.sources import sinks, tables
 from rackwatch.sources.topic import parse_strict, parse_telemetry
 
 
@@ -281,3 +281,24 @@ def custom_rule_events(spark: SparkSession, root: str) -> DataFrame:
     v = valid(spark, root)
     values = rules.rule_values_from_table(v, tables.read_rules(spark, root))
     return incidents.detect(values, DEFAULT_INCIDENTS, incidents.latest_timestamp(v))
+
+
+# -- encoding and publishing -------------------------------------------------
+
+def encoded_telemetry(spark: SparkSession, root: str) -> DataFrame:
+    return sinks.encode_telemetry(landed(spark, root))
+
+
+def publish_telemetry_job(spark: SparkSession, root: str) -> DataFrame:
+    """Publish every landed row as a keyed JSON message to a folder sink and
+    return what the folder holds."""
+    target = f"{new_work_dir(spark, 'publish-telemetry')}/messages"
+    sinks.write_keyed_folder(sinks.telemetry_messages(landed(spark, root)), target)
+    return sinks.read_messages(spark, target)
+
+
+def publish_incidents_job(spark: SparkSession, root: str) -> DataFrame:
+    """Publish incident events as keyed JSON messages to a folder sink."""
+    target = f"{new_work_dir(spark, 'publish-incidents')}/messages"
+    sinks.write_keyed_folder(sinks.event_messages(incident_events(spark, root)), target)
+    return sinks.read_messages(spark, target)
