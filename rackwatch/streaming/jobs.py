@@ -122,10 +122,11 @@ def incident_query(
     cfg: IncidentConfig = DEFAULT_INCIDENTS,
     watermark: str = "10 minutes",
     trigger: dict | None = AVAILABLE_NOW,
+    event_time_order: bool = False,
 ) -> StreamingQuery:
     """Incident events appended per micro-batch, and the notification feed."""
     banded = rules.with_band(rules.rule_values(valid_stream, cfg.rules))
-    events = detect_stream(banded, cfg, watermark)
+    events = detect_stream(banded, cfg, watermark, event_time_order)
 
     def write(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
