@@ -23,14 +23,6 @@ ISO_TIMESTAMP_PATTERN = (
 _HAS_ZONE = r"(Z|[+-]\d{2}:?\d{2})$"
 _NUMERIC_TEXT = r"^[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?$|^[+-]?NaN$"
 
-# All 13 fields as text, to see what a typed parse turned into NULL.
-_TEXT_SCHEMA = T.StructType([T.StructField(c, T.StringType(), True) for c in TELEMETRY_COLUMNS])
-_NUM_SCHEMA = T.StructType(
-    [T.StructField(c, T.DoubleType(), True) for c in ("server_id", "rack_id")]
-)
-_BOOL_SCHEMA = T.StructType(
-    [T.StructField(c, T.BooleanType(), True) for c in ("server_id", "rack_id")]
-)
 
 
 def parse_iso_timestamp(text: Column) -> Column:
@@ -42,9 +34,7 @@ def parse_iso_timestamp(text: Column) -> Column:
     with_seconds = F.regexp_replace(
         text, r"^(\d{4}-\d{2}-\d{2}T\d{2}:\d{2})($|[Z+-])", "$1:00$2"
     )
-    zoned = F.when(with_seconds.rlike(_HAS_ZONE), with_seconds).otherwise(
-        F.concat(with_seconds, F.lit("Z"))
-    )
+    zoned = F.concat(with_seconds, F.when(text.rlike(_HAS_ZONE), F.lit("")).otherwise(F.lit("Z")))
     return F.when(text.rlike(ISO_TIMESTAMP_PATTERN), zoned.try_cast(T.TimestampType()))
 
 
@@ -79,71 +69,68 @@ def parse_telemetry(feed: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     )
 
 
-def _strict_metric(typed: Column, text: Column) -> Column:
-    """A JSON number, or a string whose trimmed text is a decimal number."""
-    trimmed = F.trim(text)
-    return F.when(typed.isNotNull(), typed).when(
-        trimmed.rlike(_NUMERIC_TEXT),
-        F.regexp_replace(trimmed, r"^\+", "").try_cast(T.DoubleType()),
-    )
+_NOT_A_STRING = r"^(-?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?|true|false|\{.*|\[.*)$"
+
+
+def _strict_metric(raw: Column) -> Column:
+    """A JSON number, or a string whose trimmed text is a decimal number.
+
+    ``raw`` is the field's text from a map parse: a number's text, a
+    string's content, or a bare NaN written back as ``"NaN"``.
+    """
+    text = F.translate(F.trim(raw), '"', "")
+    return F.when(text.rlike(_NUMERIC_TEXT), text.try_cast(T.DoubleType()))
 
 
 def strict_parse_columns(feed: DataFrame) -> DataFrame:
     """Adds the strictly parsed 13 columns and a ``reject_reason`` column.
 
-    ``reject_reason`` is NULL for accepted messages; otherwise it names the
-    first class of fault: not a JSON object, missing or null fields, fields
-    of the wrong type, or an unreadable timestamp.
+    ``reject_reason`` is NULL for accepted messages; otherwise it lists
+    every fault: not a JSON object, missing or null fields, fields of the
+    wrong type, or an unreadable timestamp.
+
+    The payload is tokenised once into a map of field texts, which carries
+    every field's value; a variant parse of the same text tells JSON strings
+    from other types for the ID fields.  Payloads the variant parser
+    refuses (a bare NaN) fall back to the shape of the field's text.
     """
     text = value_text()
     df = feed.select(
         "*",
-        F.from_json(text, WIRE_SCHEMA).alias("_typed"),
-        F.from_json(text, _TEXT_SCHEMA).alias("_text"),
-        F.from_json(text, _NUM_SCHEMA).alias("_num"),
-        F.from_json(text, _BOOL_SCHEMA).alias("_bool"),
         F.from_json(text, T.MapType(T.StringType(), T.StringType())).alias("_obj"),
+        F.try_parse_json(text).alias("_v"),
     )
-    metrics = {m: _strict_metric(F.col(f"_typed.{m}"), F.col(f"_text.{m}")) for m in METRICS}
-    ts = parse_iso_timestamp(F.col("_text.timestamp"))
 
-    def is_json_string(c: str) -> Column:
-        raw = F.col(f"_text.{c}")
-        return (
-            raw.isNotNull()
-            & F.col(f"_num.{c}").isNull()
-            & F.col(f"_bool.{c}").isNull()
-            & ~raw.rlike(r"^[\[{]")
-        )
+    def raw(c: str) -> Column:
+        return F.try_element_at(F.col("_obj"), F.lit(c))
 
-    missing = F.array_compact(
-        F.array(
-            *[F.when(F.col(f"_text.{c}").isNull(), F.lit(c)) for c in TELEMETRY_COLUMNS]
-        )
-    )
-    bad_type = F.array_compact(
+    def is_json_string(c: str) -> Column:
+        kind = F.schema_of_variant(F.try_variant_get(F.col("_v"), f"$.{c}", "variant"))
+        by_shape = ~raw(c).rlike(_NOT_A_STRING)
+        return raw(c).isNotNull() & F.when(F.col("_v").isNotNull(), kind == "STRING").otherwise(by_shape)
+
+    metrics = {m: _strict_metric(raw(m)) for m in METRICS}
+    ts = parse_iso_timestamp(raw("timestamp"))
+    # every fault of a message, in field order; each check appears once
+    problems = F.array_compact(
         F.array(
-            *[F.when(~is_json_string(c), F.lit(c)) for c in ("server_id", "rack_id")],
-            *[F.when(metrics[m].isNull(), F.lit(m)) for m in METRICS],
+            *[F.when(raw(c).isNull(), F.lit(f"missing or null {c}")) for c in TELEMETRY_COLUMNS],
+            *[
+                F.when(raw(c).isNotNull() & ~is_json_string(c), F.lit(f"not a string {c}"))
+                for c in ("timestamp", "server_id", "rack_id")
+            ],
+            *[F.when(raw(m).isNotNull() & metrics[m].isNull(), F.lit(f"not a number {m}")) for m in METRICS],
+            F.when(raw("timestamp").isNotNull() & ts.isNull(), F.lit("unreadable timestamp")),
         )
     )
-    reason = (
-        F.when(F.col("_obj").isNull(), F.lit("not a JSON object"))
-        .when(
-            F.size(missing) > 0,
-            F.concat(F.lit("missing or null: "), F.array_join(missing, ",")),
-        )
-        .when(
-            F.size(bad_type) > 0,
-            F.concat(F.lit("wrong type: "), F.array_join(bad_type, ",")),
-        )
-        .when(ts.isNull(), F.lit("unreadable timestamp"))
+    reason = F.when(F.col("_obj").isNull(), F.lit("not a JSON object")).otherwise(
+        F.nullif(F.array_join(problems, ", "), F.lit(""))
     )
     return df.select(
         *feed.columns,
         ts.alias("_ts"),
-        F.col("_text.server_id").alias("_server_id"),
-        F.col("_text.rack_id").alias("_rack_id"),
+        raw("server_id").alias("_server_id"),
+        raw("rack_id").alias("_rack_id"),
         *[metrics[m].alias(f"_{m}") for m in METRICS],
         reason.alias("reject_reason"),
     )
@@ -155,20 +142,49 @@ def parse_strict(feed: DataFrame) -> tuple[DataFrame, DataFrame]:
     Accepted rows have the 13 typed columns.  Rejected rows keep
     ``partition``, ``offset``, the raw ``value`` and a ``reason``.
     Accepted plus rejected equals the input.
+
+    Each side is a generator over one conditional array rather than a
+    filter on the derived reason: a filter would be pushed below the parse
+    with the parse expressions substituted into it, repeating the JSON
+    parsing many times per row.
     """
     df = strict_parse_columns(feed)
-    accepted = df.filter(F.col("reject_reason").isNull()).select(
+    row = F.struct(
         F.col("_ts").alias("timestamp"),
         F.col("_server_id").alias("server_id"),
         F.col("_rack_id").alias("rack_id"),
         *[F.col(f"_{m}").alias(m) for m in METRICS],
     )
-    rejected = df.filter(F.col("reject_reason").isNotNull()).select(
-        "partition", "offset", "value", F.col("reject_reason").alias("reason")
+    accepted = df.select(
+        F.inline(F.when(F.col("reject_reason").isNull(), F.array(row)).otherwise(F.array().cast(T.ArrayType(row_type()))))
+    )
+    rejected_row = F.struct("partition", "offset", "value", F.col("reject_reason").alias("reason"))
+    rejected = df.select(
+        F.inline(
+            F.when(F.col("reject_reason").isNotNull(), F.array(rejected_row)).otherwise(
+                F.array().cast(T.ArrayType(_REJECT_TYPE))
+            )
+        )
     )
     return accepted, rejected
 
 
+_REJECT_TYPE = T.StructType(
+    [
+        T.StructField("partition", T.IntegerType()),
+        T.StructField("offset", T.LongType()),
+        T.StructField("value", T.BinaryType()),
+        T.StructField("reason", T.StringType()),
+    ]
+)
+
+
+def row_type() -> T.StructType:
+    from rackwatch.config import TELEMETRY_SCHEMA
+
+    return TELEMETRY_SCHEMA
+
+
 def producer_header(headers: Column | None = None) -> Column:
     """Value of the message's ``producer`` header as text, NULL if absent."""
     headers = F.col("headers") if headers is None else headers
