@@ -77,8 +77,12 @@ def parsed_feed(spark: SparkSession, root: str) -> DataFrame:
     return parse_telemetry(feed(spark, root))
 
 
-def strictly_parsed_feed(spark: SparkSession, root: str) -> DataFrame:
-    accepted, _ = parse_strict(feed(spark, root))
+def strictly_parsed_feed(spark: SparkSession, root: str, reject_path: str | None = None) -> DataFrame:
+    """Accepted rows of strict parsing; rejected messages, with partition,
+    offset, raw value and reason, are written to a reject table first."""
+    accepted, rejected = parse_strict(feed(spark, root))
+    target = reject_path or f"{new_work_dir(spark, 'rejected-messages')}/rejected"
+    rejected.write.mode("overwrite").parquet(target)
     return accepted
 
 

@@ -141,6 +141,16 @@ def incident_query(
     return _writer(events, checkpoint, trigger).foreachBatch(write).start()
 
 
+def rows_dropped_by_watermark(*queries: StreamingQuery) -> int:
+    """Rows the stateful operators of finished queries dropped as late."""
+    total = 0
+    for q in queries:
+        for progress in q.recentProgress:
+            for op in progress.get("stateOperators", []):
+                total += int(op.get("numRowsDroppedByWatermark", 0))
+    return total
+
+
 def read_batches(spark: SparkSession, path: str, schema=None) -> DataFrame:
     """A folder written batch by batch, without the batch id column."""
     reader = spark.read
