@@ -135,3 +135,17 @@ def test_validate_split_keeps_every_row(spark, data_dir):
     assert out.count() == landed.count()
     assert out.filter("is_valid").count() == quality.valid_telemetry(landed).count()
     assert out.filter("not is_valid and size(failed_checks) = 0").count() == 0
+
+
+def test_dedup_keeps_first_arrival(spark, data_dir):
+    from rackwatch.operators import audits
+
+    root = os.path.join(data_dir, "odd")
+    got = _rows(streams.dedup_samples_job(spark, root))
+    msgs = audits.valid_messages(src.read_feed(spark, root)).collect()
+    msgs.sort(key=lambda m: (m.arrival_time, m.partition, m.offset))
+    first = {}
+    for m in msgs:
+        first.setdefault((m.server_id, m.timestamp), m)
+    want = sorted(tuple(m[c] for c in TELEMETRY_SCHEMA.fieldNames()) for m in first.values())
+    assert got == want
