@@ -40,8 +40,11 @@ from rackwatch.functions.formats import (
     utc_text,
 )
 from rackwatch.operators.rules import with_band
+from rackwatch.session import shared_dir
 
 KEY = ("server_id", "incident_type")
+# Time span of one chunk of a key's readings; the chunks of a key run in parallel.
+CHUNK_SECONDS = 3600
 # Event-time order within a key; value and rack only make ties deterministic.
 ORDER = ("timestamp", "value", "rack_id")
 
@@ -59,49 +62,112 @@ EVENT_COLUMNS = (
 )
 
 
-def _ordered() -> Window:
-    """Event-time order within a key.  Every window of the detector uses
-    this one specification, so the plan sorts once after its one shuffle."""
-    return Window.partitionBy(*KEY).orderBy(*ORDER)
+CHUNK = "_chunk"
+PHASES = (NORMAL, WARNING, CRITICAL, RECOVERY)
 
 
-def _running() -> Window:
-    return _ordered().rowsBetween(Window.unboundedPreceding, Window.currentRow)
+def _chunk_of(ts: Column, chunk_seconds: int | None) -> Column:
+    if chunk_seconds is None:
+        return F.lit(0).cast("long")
+    return F.floor(F.unix_seconds(ts) / F.lit(chunk_seconds)).cast("long")
 
 
-def _before() -> Window:
-    return _ordered().rowsBetween(Window.unboundedPreceding, -1)
+def _local() -> Window:
+    return Window.partitionBy(*KEY, CHUNK).orderBy("_lp")
 
 
-def confirmation_counts(banded: DataFrame) -> DataFrame:
+def _local_run() -> Window:
+    return _local().rowsBetween(Window.unboundedPreceding, Window.currentRow)
+
+
+def _local_before() -> Window:
+    return _local().rowsBetween(Window.unboundedPreceding, -1)
+
+
+def _chunks() -> Window:
+    return Window.partitionBy(*KEY).orderBy(CHUNK)
+
+
+def _last_marker_sum(value_col: str, total_col: str, tail_col: str) -> Column:
+    """Closed form of ``x(c) = tail(c) if tail(c) is not NULL else x(c-1) + total(c)``
+    over a key's chunks: the latest chunk with a tail, plus the totals since."""
+    run = _chunks().rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    acc = F.sum(total_col).over(run)
+    marker = F.last(
+        F.when(F.col(tail_col).isNotNull(), F.struct(F.col(tail_col).alias("t"), acc.alias("a"))),
+        ignorenulls=True,
+    ).over(run)
+    return (F.coalesce(marker["t"] - marker["a"], F.lit(0)) + acc).alias(value_col)
+
+
+def confirmation_counts(banded: DataFrame, chunk_seconds: int | None = CHUNK_SECONDS) -> DataFrame:
     """Adds ``pos`` and the running counters ``crit_count``, ``warn_count``,
     ``rec_count`` per key, in event-time order.
 
     crit: consecutive critical readings; warn: consecutive warning-or-worse
     readings; rec: recovery readings since the last warning-or-worse one
     (neutral readings leave it unchanged).  Silences reset nothing.
+
+    A key's readings are split into time chunks that run in parallel.  A
+    counter either resets inside a chunk or grows by a chunk-level total, so
+    the counters entering each chunk follow from one summary row per chunk.
+    ``pos`` orders a key's readings (chunk, then place in chunk); it is not
+    dense.  The chunk's first and last readings also carry the previous and
+    next reading times of their key.
     """
-    run = _running()
     b = F.col("band")
     breach = b.isin("critical", "warning")
-    df = banded.withColumn("pos", F.row_number().over(_ordered())).withColumn(
-        "_rec_total", F.sum(F.when(b == "recovery", 1).otherwise(0)).over(run)
+    lp = F.col("_lp")
+    df = banded.withColumn(CHUNK, _chunk_of(F.col("timestamp"), chunk_seconds))
+    df = df.withColumn("_lp", F.row_number().over(Window.partitionBy(*KEY, CHUNK).orderBy(*ORDER)))
+    run = _local_run()
+    df = df.select(
+        "*",
+        F.max(F.when(b != "critical", lp)).over(run).alias("_crit_reset"),
+        F.max(F.when(~breach, lp)).over(run).alias("_warn_reset"),
+        F.sum(F.when(b == "recovery", 1).otherwise(0)).over(run).alias("_rec_total"),
+    )
+    df = df.withColumn("_rec_at_breach", F.max(F.when(breach, F.col("_rec_total"))).over(run))
+    micros = F.unix_micros(F.col("timestamp"))
+    summary = df.groupBy(*KEY, CHUNK).agg(
+        F.count(F.lit(1)).alias("_n"),
+        (F.count(F.lit(1)) - F.max("_crit_reset")).alias("_crit_tail"),
+        (F.count(F.lit(1)) - F.max("_warn_reset")).alias("_warn_tail"),
+        F.max("_rec_total").alias("_rec_sum"),
+        # both running values only grow, so their maxima are the chunk's last row
+        F.when(F.max(breach.cast("int")) == 1, F.max("_rec_total") - F.max("_rec_at_breach")).alias("_rec_tail"),
+        F.min(micros).alias("_first_us"),
+        F.max(micros).alias("_last_us"),
+    )
+    entry = summary.select(
+        *KEY, CHUNK, "_first_us", "_last_us",
+        _last_marker_sum("_crit_exit", "_n", "_crit_tail"),
+        _last_marker_sum("_warn_exit", "_n", "_warn_tail"),
+        _last_marker_sum("_rec_exit", "_rec_sum", "_rec_tail"),
+    ).select(
+        *KEY, CHUNK,
+        F.coalesce(F.lag("_crit_exit").over(_chunks()), F.lit(0)).alias("_crit_in"),
+        F.coalesce(F.lag("_warn_exit").over(_chunks()), F.lit(0)).alias("_warn_in"),
+        F.coalesce(F.lag("_rec_exit").over(_chunks()), F.lit(0)).alias("_rec_in"),
+        F.lag("_last_us").over(_chunks()).alias("_prev_chunk_last_us"),
+        F.lead("_first_us").over(_chunks()).alias("_next_chunk_first_us"),
+    )
+    df = df.join(entry, [*KEY, CHUNK])
+    crit = F.when(F.col("_crit_reset").isNull(), F.col("_crit_in") + lp).otherwise(lp - F.col("_crit_reset"))
+    warn = F.when(F.col("_warn_reset").isNull(), F.col("_warn_in") + lp).otherwise(lp - F.col("_warn_reset"))
+    rec = F.when(F.col("_rec_at_breach").isNull(), F.col("_rec_in") + F.col("_rec_total")).otherwise(
+        F.col("_rec_total") - F.col("_rec_at_breach")
     )
     return df.select(
         *banded.columns,
-        "pos",
-        (F.col("pos") - F.coalesce(F.max(F.when(b != "critical", F.col("pos"))).over(run), F.lit(0)))
-        .cast("long")
-        .alias("crit_count"),
-        (F.col("pos") - F.coalesce(F.max(F.when(~breach, F.col("pos"))).over(run), F.lit(0)))
-        .cast("long")
-        .alias("warn_count"),
-        (
-            F.col("_rec_total")
-            - F.coalesce(F.max(F.when(breach, F.col("_rec_total"))).over(run), F.lit(0))
-        )
-        .cast("long")
-        .alias("rec_count"),
+        CHUNK,
+        "_lp",
+        ((F.col(CHUNK) * F.lit(1 << 32)) + lp).alias("pos"),
+        crit.cast("long").alias("crit_count"),
+        warn.cast("long").alias("warn_count"),
+        rec.cast("long").alias("rec_count"),
+        "_prev_chunk_last_us",
+        "_next_chunk_first_us",
     )
 
 
@@ -112,38 +178,50 @@ def incident_phases(counted: DataFrame, config: IncidentConfig = DEFAULT_INCIDEN
     ``prev_phase``: the phase in force just before the reading (NORMAL after
     a timeout); ``timed_out``: a non-NORMAL phase was closed by that silence.
 
-    Runs of hot and cool trigger rows are numbered within silence-free
-    segments without partitioning by segment: a value is taken from the
-    current segment when its running position is at or after the
-    segment's first position.
+    Inside a chunk, runs of hot and cool trigger rows are numbered within
+    silence-free segments, and the phase follows from running maxima over
+    positions.  Only the chunk's rows up to the end of its first run, and
+    before its first silence, depend on the phase entering the chunk; they
+    are computed for each of the four entry phases.  Each chunk then maps an
+    entry phase to an exit phase, and folding those maps over a key's chunks
+    in order (a short list per key) gives every chunk's entry phase.
     """
-    ordered, run, before = _ordered(), _running(), _before()
-    pos = F.col("pos")
+    lp = F.col("_lp")
+    local, run, before = _local(), _local_run(), _local_before()
     micros = F.unix_micros(F.col("timestamp"))
+    prev_us = F.coalesce(F.lag(micros).over(local), F.col("_prev_chunk_last_us"))
+    next_us = F.coalesce(F.lead(micros).over(local), F.col("_next_chunk_first_us"))
     if config.timeout_micros is None:
         gap = F.lit(False)
     else:
-        gap = F.coalesce(micros - F.lag(micros).over(ordered) >= F.lit(config.timeout_micros), F.lit(False))
+        gap = F.coalesce(micros - prev_us >= F.lit(config.timeout_micros), F.lit(False))
     hot_crit = F.col("crit_count") >= config.critical_confirmations
     hot_warn = (F.col("band") == "warning") & (F.col("warn_count") >= config.warning_confirmations)
     kind = F.when(hot_crit | hot_warn, F.lit("H")).when(F.col("band") == "recovery", F.lit("C"))
-    df = counted.withColumn("gap", gap).withColumn("_kind", kind).withColumn("_hot_crit", hot_crit)
+    df = counted.select("*", gap.alias("gap"), kind.alias("_kind"), hot_crit.alias("_hot_crit"),
+                        next_us.alias("_next_micros"))
 
+    # chunk start counts as a segment start; the entry segment is the part
+    # of the chunk before its first silence
     df = df.select(
         "*",
-        F.max(F.when(F.col("gap") | (pos == 1), pos)).over(run).alias("_seg_start"),
-        F.max(F.when(F.col("_kind").isNotNull(), pos)).over(before).alias("_last_trig_before"),
+        F.max(F.when(F.col("gap") | (lp == 1), lp)).over(run).alias("_seg_start"),
+        F.max(F.when(F.col("gap"), lp)).over(run).alias("_last_gap"),
+        F.max(F.when(F.col("_kind").isNotNull(), lp)).over(before).alias("_last_trig_before"),
         F.last("_kind", ignorenulls=True).over(before).alias("_last_kind_before"),
-        F.max(F.when(F.col("_hot_crit"), pos)).over(run).alias("_last_crit_pos"),
+        F.max(F.when(F.col("_hot_crit"), lp)).over(run).alias("_last_crit_pos"),
+        F.max(
+            F.when((F.col("_kind") == "C") & (F.col("rec_count") >= config.recovery_confirmations), lp)
+        ).over(run).alias("_last_rec_ok"),
     )
     prev_kind = F.when(F.col("_last_trig_before") >= F.col("_seg_start"), F.col("_last_kind_before"))
     run_start = F.col("_kind").isNotNull() & (prev_kind.isNull() | (prev_kind != F.col("_kind")))
     first_run_start = run_start & prev_kind.isNull()
     df = df.select(
         "*",
-        F.max(F.when(run_start, pos)).over(run).alias("_run_start_raw"),
-        F.max(F.when(first_run_start, pos)).over(run).alias("_first_run_raw"),
-        F.max(F.when(F.col("_kind").isNotNull(), pos)).over(run).alias("_last_trig"),
+        F.max(F.when(run_start, lp)).over(run).alias("_run_start_raw"),
+        F.max(F.when(first_run_start, lp)).over(run).alias("_first_run_raw"),
+        F.max(F.when(F.col("_kind").isNotNull(), lp)).over(run).alias("_last_trig"),
         F.last("_kind", ignorenulls=True).over(run).alias("_run_kind_raw"),
     )
     in_run = F.coalesce(F.col("_last_trig") >= F.col("_seg_start"), F.lit(False))
@@ -155,31 +233,92 @@ def incident_phases(counted: DataFrame, config: IncidentConfig = DEFAULT_INCIDEN
     )
     close_candidate = (
         (F.col("_kind") == "C")
-        & (pos > F.col("_run_start_pos"))
+        & (lp > F.col("_run_start_pos"))
         & (F.col("rec_count") >= config.recovery_confirmations)
     )
-    df = df.withColumn("_last_close_pos", F.max(F.when(close_candidate, pos)).over(run))
-    phase = (
-        F.when(F.col("_run_kind").isNull(), NORMAL)
-        .when(
-            F.col("_run_kind") == "H",
-            F.when(
-                F.coalesce(F.col("_last_crit_pos") >= F.col("_run_start_pos"), F.lit(False)), CRITICAL
-            ).otherwise(WARNING),
-        )
+    df = df.withColumn("_last_close_pos", F.max(F.when(close_candidate, lp)).over(run))
+
+    crit_seen = F.coalesce(F.col("_last_crit_pos") >= F.col("_run_start_pos"), F.lit(False))
+    closed = F.coalesce(F.col("_last_close_pos") >= F.col("_run_start_pos"), F.lit(False))
+    standard = (
+        F.when(F.col("_run_kind").isNull(), F.lit(NORMAL))
+        .when(F.col("_run_kind") == "H", F.when(crit_seen, CRITICAL).otherwise(WARNING))
         .when(F.col("_first_run"), NORMAL)
-        .when(F.coalesce(F.col("_last_close_pos") >= F.col("_run_start_pos"), F.lit(False)), NORMAL)
+        .when(closed, NORMAL)
         .otherwise(RECOVERY)
     )
+    entry_segment = F.col("_last_gap").isNull()
+
+    def track(p_in: str) -> Column:
+        if p_in == CRITICAL:
+            hot = F.lit(CRITICAL)
+        else:
+            hot = F.when(crit_seen, CRITICAL).otherwise(WARNING)
+        if p_in in (WARNING, CRITICAL):
+            cool = F.when(closed, NORMAL).otherwise(RECOVERY)
+        elif p_in == RECOVERY:
+            rec_closed = F.coalesce(F.col("_last_rec_ok") >= F.col("_run_start_pos"), F.lit(False))
+            cool = F.when(rec_closed, NORMAL).otherwise(RECOVERY)
+        else:
+            cool = F.lit(NORMAL)
+        first_run = F.when(F.col("_run_kind") == "H", hot).otherwise(cool)
+        return (
+            F.when(~entry_segment, standard)
+            .when(F.col("_run_kind").isNull(), F.lit(p_in))
+            .when(F.col("_first_run"), first_run)
+            .otherwise(standard)
+        )
+
+    df = df.select("*", *[track(p).alias(f"_phase_{i}") for i, p in enumerate(PHASES)])
+
+    # exit phase of each chunk for each entry phase, folded over the key's chunks
+    index = {p: i for i, p in enumerate(PHASES)}
+
+    def as_index(c: Column) -> Column:
+        out = F.lit(0)
+        for p, i in index.items():
+            out = F.when(c == p, F.lit(i)).otherwise(out)
+        return out
+
+    exits = df.groupBy(*KEY, CHUNK).agg(
+        F.max_by(F.struct(*[as_index(F.col(f"_phase_{i}")).alias(f"e{i}") for i in range(4)]), lp).alias("_exit")
+    )
+    folded = exits.groupBy(*KEY).agg(
+        F.array_sort(F.collect_list(F.struct(F.col(CHUNK).alias("chunk"), F.col("_exit").alias("exit")))).alias("_cs")
+    ).select(
+        *KEY,
+        F.inline(
+            F.aggregate(
+                "_cs",
+                F.struct(F.lit(0).alias("p"), F.array().cast("array<struct<chunk:bigint,p_in:int>>").alias("out")),
+                lambda acc, c: F.struct(
+                    F.element_at(
+                        F.array(c["exit"]["e0"], c["exit"]["e1"], c["exit"]["e2"], c["exit"]["e3"]), acc["p"] + 1
+                    ).alias("p"),
+                    F.array_append(
+                        acc["out"], F.struct(c["chunk"].alias("chunk"), acc["p"].alias("p_in"))
+                    ).alias("out"),
+                ),
+            )["out"]
+        ),
+    ).select(*KEY, F.col("chunk").alias(CHUNK), "p_in")
+    df = df.join(folded, [*KEY, CHUNK])
+    phase = F.col("_phase_0")
+    for i in range(1, 4):
+        phase = F.when(F.col("p_in") == i, F.col(f"_phase_{i}")).otherwise(phase)
+    entry_phase = F.lit(NORMAL)
+    for p, i in index.items():
+        entry_phase = F.when(F.col("p_in") == i, F.lit(p)).otherwise(entry_phase)
     df = df.withColumn("phase", phase)
-    last_phase = F.coalesce(F.lag("phase").over(ordered), F.lit(NORMAL))
+    last_phase = F.coalesce(F.lag("phase").over(local), entry_phase)
     df = df.withColumn("timed_out", F.col("gap") & (last_phase != NORMAL)).withColumn(
         "prev_phase", F.when(F.col("gap"), F.lit(NORMAL)).otherwise(last_phase)
     )
     return df.drop(
-        "_kind", "_hot_crit", "_seg_start", "_last_trig_before", "_last_kind_before", "_last_crit_pos",
-        "_run_start_raw", "_first_run_raw", "_last_trig", "_run_kind_raw", "_run_start_pos", "_run_kind",
-        "_first_run", "_last_close_pos",
+        "_kind", "_hot_crit", "_seg_start", "_last_gap", "_last_trig_before", "_last_kind_before",
+        "_last_crit_pos", "_last_rec_ok", "_run_start_raw", "_first_run_raw", "_last_trig", "_run_kind_raw",
+        "_run_start_pos", "_run_kind", "_first_run", "_last_close_pos", "p_in",
+        *[f"_phase_{i}" for i in range(4)],
     )
 
 
@@ -207,14 +346,13 @@ def event_rows(
     Each reading yields at most two events (its change, then a timeout),
     generated in place so the key partitioning is kept.
     """
-    by_pos = _ordered()
     change = _transition_type(F.col("prev_phase"), F.col("phase"))
     if config.timeout_micros is None:
         timeout = F.lit(False)
         sweep = F.lit(False)
     else:
         micros = F.unix_micros(F.col("timestamp"))
-        next_micros = F.lead(micros).over(by_pos)
+        next_micros = F.col("_next_micros")
         silence_after = next_micros - micros >= F.lit(config.timeout_micros)
         if as_of is None:
             end_sweep = F.lit(False)
@@ -359,9 +497,20 @@ def detection_frames(
     banded: DataFrame,
     config: IncidentConfig = DEFAULT_INCIDENTS,
     as_of: Column | None = None,
+    chunk_seconds: int | None = CHUNK_SECONDS,
 ) -> tuple[DataFrame, DataFrame]:
-    """(phased rows, annotated events) for banded rule values."""
-    phased = incident_phases(confirmation_counts(banded), config)
+    """(phased rows, annotated events) for banded rule values.
+
+    The counted rows are checkpointed to the shared checkpoint folder: the
+    phase windows and the per-chunk exit summary both read them, and the
+    checkpoint keeps their (key, chunk) partitioning, so neither branch
+    repeats the scan, the rule fan-out or the shuffle.
+    """
+    counted = confirmation_counts(banded, chunk_seconds)
+    if not banded.isStreaming:
+        shared_dir(banded.sparkSession)
+        counted = counted.checkpoint(eager=True)
+    phased = incident_phases(counted, config)
     events = annotate_events(event_rows(phased, config, as_of), config)
     return phased, events
 

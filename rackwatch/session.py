@@ -30,6 +30,8 @@ def shared_dir(spark: SparkSession) -> str:
     if not path:
         path = spark.sparkContext.getCheckpointDir()
     if path:
+        if spark.sparkContext.getCheckpointDir() is None:
+            spark.sparkContext.setCheckpointDir(path)
         return path.rstrip("/")
     master = spark.sparkContext.master or ""
     if not master.startswith("local"):

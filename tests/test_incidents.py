@@ -27,7 +27,7 @@ def _rule_rows(seqs, rule=CPU, step=5.0):
     return rows
 
 
-def _detect(spark, seqs, config=DEFAULT_INCIDENTS, as_of=None, rule=CPU, step=5.0):
+def _detect(spark, seqs, config=DEFAULT_INCIDENTS, as_of=None, rule=CPU, step=5.0, chunk_seconds=3600):
     df = spark.createDataFrame(
         _rule_rows(seqs, rule, step),
         "server_id string, rack_id string, timestamp timestamp, incident_type string, value double, "
@@ -35,17 +35,27 @@ def _detect(spark, seqs, config=DEFAULT_INCIDENTS, as_of=None, rule=CPU, step=5.
         "code string, rule_order int",
     )
     as_of_col = None if as_of is None else F.lit(BASE + dt.timedelta(seconds=as_of))
-    phased, events = incidents.detection_frames(rules.with_band(df), config, as_of_col)
+    phased, events = incidents.detection_frames(rules.with_band(df), config, as_of_col, chunk_seconds)
     return phased, events
 
 
+def _dense(phased):
+    """Map each key's order positions to 1, 2, ... as the model numbers readings."""
+    order = {}
+    for r in phased.select("server_id", "pos").collect():
+        order.setdefault(r.server_id, []).append(r.pos)
+    return {s: {p: i + 1 for i, p in enumerate(sorted(ps))} for s, ps in order.items()}
+
+
 def _events(spark, seqs, **kw):
-    _, events = _detect(spark, seqs, **kw)
+    """Events of the sequences, ordered by server and position."""
+    phased, events = _detect(spark, seqs, **kw)
+    dense = _dense(phased)
     rows = events.select(
         "server_id", "pos", "sub", "event_type", "severity", "notification_required", "is_timeout",
         "incident_id", "seq", "threshold", "message",
     ).orderBy("server_id", "pos", "sub").collect()
-    return rows
+    return [r.asDict() | {"pos": dense[r.server_id][r.pos]} for r in rows]
 
 
 def _short(rows):
@@ -55,10 +65,10 @@ def _short(rows):
             "INCIDENT_OPENED": "opened",
             "INCIDENT_ESCALATED": "escalated",
             "INCIDENT_RECOVERY_STARTED": "recovery",
-            "INCIDENT_CLOSED": "timeout" if r.is_timeout else "closed",
-        }[r.event_type]
-        sev = {"WARNING": "W", "CRITICAL": "C"}.get(r.severity, "")
-        out.append((r.pos, kind, sev if kind in ("opened", "escalated") else "", bool(r.notification_required)))
+            "INCIDENT_CLOSED": "timeout" if r["is_timeout"] else "closed",
+        }[r["event_type"]]
+        sev = {"WARNING": "W", "CRITICAL": "C"}.get(r["severity"], "")
+        out.append((r["pos"], kind, sev if kind in ("opened", "escalated") else "", bool(r["notification_required"])))
     return out
 
 
@@ -99,6 +109,8 @@ GOLDEN = [
 @pytest.mark.parametrize("name,values,expected", GOLDEN, ids=[g[0] for g in GOLDEN])
 def test_golden_sequences(spark, name, values, expected):
     assert _short(_events(spark, {"SRV001": values})) == expected
+    # the same with every reading in a chunk of its own
+    assert _short(_events(spark, {"SRV001": values}, chunk_seconds=5)) == expected
 
 
 def test_thermal_lifecycle(spark):
@@ -114,9 +126,9 @@ def test_counters_survive_timeout(spark):
     seq = [(0, 85), (5, 85), (5 + 1800, 85)]
     rows = _events(spark, {"SRV001": seq})
     assert _short(rows) == [(2, "opened", "W", False), (2, "timeout", "", False), (3, "opened", "W", False)]
-    assert rows[0].incident_id != rows[2].incident_id
-    assert rows[1].incident_id == rows[0].incident_id
-    assert rows[1].message == (
+    assert rows[0]["incident_id"] != rows[2]["incident_id"]
+    assert rows[1]["incident_id"] == rows[0]["incident_id"]
+    assert rows[1]["message"] == (
         "INCIDENT CLOSED (State Timeout): No telemetry received for server SRV001 "
         "on incident CPU_OVERLOAD for over 30 minutes."
     )
@@ -132,13 +144,13 @@ def test_sweep_timeout(spark):
 
 def test_ids_are_per_key_and_unique(spark):
     rows = _events(spark, {"SRV001": [85, 85], "SRV002": [85, 85]})
-    ids = [r.incident_id for r in rows]
+    ids = [r["incident_id"] for r in rows]
     assert ids == ["INC-20260825-SRV001-CPU-0001", "INC-20260825-SRV002-CPU-0001"]
 
 
 def test_messages(spark):
     rows = _events(spark, {"SRV001": [82, 85, 92, 95, 72, 70]})
-    opened, escalated, recovery, closed = [r.message for r in rows]
+    opened, escalated, recovery, closed = [r["message"] for r in rows]
     assert opened == "WARNING CPU OVERLOAD\nServer: SRV001\nRack: RACK01\nCurrent: 85.0%\nThreshold: 80.0%\nStatus: OPEN"
     assert escalated.startswith("CRITICAL CPU OVERLOAD\n") and "Threshold: 90.0%" in escalated
     assert recovery == (
@@ -150,7 +162,7 @@ def test_messages(spark):
         "is back within normal operational limits."
     )
     # recovery and close events repeat the incident's threshold
-    assert [r.threshold for r in rows] == [80.0, 90.0, 90.0, 90.0]
+    assert [r["threshold"] for r in rows] == [80.0, 90.0, 90.0, 90.0]
 
 
 def _model_events(seq, config, as_of):
@@ -164,6 +176,7 @@ def _model_events(seq, config, as_of):
     return out, phases
 
 
+@pytest.mark.parametrize("chunk_seconds", [None, 45, 3600], ids=["one_chunk", "tiny_chunks", "hour_chunks"])
 @pytest.mark.parametrize(
     "config",
     [
@@ -173,7 +186,7 @@ def _model_events(seq, config, as_of):
     ],
     ids=["defaults", "k131", "k313_no_timeout"],
 )
-def test_random_sequences_match_model(spark, config):
+def test_random_sequences_match_model(spark, config, chunk_seconds):
     rng = random.Random(7)
     seqs = {}
     choices = [95.0, 91.0, 90.0, 85.0, 80.0, 79.0, 75.0, 74.99, 60.0]
@@ -185,15 +198,18 @@ def test_random_sequences_match_model(spark, config):
             seq.append((t, rng.choice(choices)))
         seqs[f"SRV{k:03d}"] = seq
     as_of = 200_000.0
-    phased, events = _detect(spark, seqs, config=config, as_of=as_of)
+    phased, events = _detect(spark, seqs, config=config, as_of=as_of, chunk_seconds=chunk_seconds)
+    dense = _dense(phased)
     got_events = {}
     for r in events.select("server_id", "pos", "event_type", "is_timeout", "severity", "notification_required", "seq").collect():
         got_events.setdefault(r.server_id, []).append(
-            (r.pos, r.event_type, r.is_timeout, r.severity, r.notification_required, r.seq)
+            (dense[r.server_id][r.pos], r.event_type, r.is_timeout, r.severity, r.notification_required, r.seq)
         )
     got_phases = {}
     for r in phased.select("server_id", "pos", "phase", "timed_out", "crit_count", "warn_count", "rec_count").collect():
-        got_phases.setdefault(r.server_id, {})[r.pos] = (r.phase, r.timed_out, r.crit_count, r.warn_count, r.rec_count)
+        got_phases.setdefault(r.server_id, {})[dense[r.server_id][r.pos]] = (
+            r.phase, r.timed_out, r.crit_count, r.warn_count, r.rec_count
+        )
     for server, seq in seqs.items():
         want_events, want_phases = _model_events(seq, config, as_of)
         got = sorted(got_events.get(server, []), key=lambda e: (e[0], e[2]))
