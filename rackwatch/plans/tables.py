@@ -8,13 +8,15 @@ Parquet pruning and pushdown reach the scan.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from rackwatch.config import DEFAULT_INCIDENTS, IncidentConfig
 from rackwatch.operators import audits, incident_reports, incidents, quality, rules, series, windows
 from rackwatch.session import new_work_dir, use_utc
 from rackwatch.sources import sinks, tables
-from rackwatch.sources.topic import parse_strict, parse_telemetry
+from rackwatch.config import METRICS, TELEMETRY_SCHEMA
+from rackwatch.sources.topic import parse_telemetry, strict_parse_columns
 
 
 def landed(spark: SparkSession, root: str) -> DataFrame:
@@ -77,18 +79,49 @@ def parsed_feed(spark: SparkSession, root: str) -> DataFrame:
     return parse_telemetry(feed(spark, root))
 
 
-def strictly_parsed_feed(spark: SparkSession, root: str, reject_path: str | None = None) -> DataFrame:
-    """Accepted rows of strict parsing; rejected messages, with partition,
-    offset, raw value and reason, are written to a reject table first."""
-    accepted, rejected = parse_strict(feed(spark, root))
-    target = reject_path or f"{new_work_dir(spark, 'rejected-messages')}/rejected"
-    rejected.write.mode("overwrite").parquet(target)
-    return accepted
+def strictly_parsed_feed(spark: SparkSession, root: str, output_path: str | None = None) -> DataFrame:
+    """Accepted rows of strict parsing.
 
+    One parse writes both outputs, partitioned by ``accepted``: the
+    ``accepted=false`` folder is the reject table (partition, offset, raw
+    value, reason); the accepted rows are read back from ``accepted=true``.
+    """
+    target = output_path or f"{new_work_dir(spark, 'strict-parse')}/messages"
+    write_strict_split(feed(spark, root), target)
+    return _read_part(spark, f"{target}/accepted=true", TELEMETRY_SCHEMA)
 
-def rejected_feed(spark: SparkSession, root: str) -> DataFrame:
-    _, rejected = parse_strict(feed(spark, root))
-    return rejected
+
+def write_strict_split(messages: DataFrame, path: str) -> None:
+    """Write strictly parsed messages once, split into accepted and rejected."""
+    parsed = strict_parse_columns(messages)
+    accepted = F.col("reject_reason").isNull()
+    parsed.select(
+        F.col("_ts").alias("timestamp"),
+        F.col("_server_id").alias("server_id"),
+        F.col("_rack_id").alias("rack_id"),
+        *[F.col(f"_{m}").alias(m) for m in METRICS],
+        "partition",
+        "offset",
+        F.when(~accepted, F.col("value")).alias("value"),
+        F.col("reject_reason").alias("reason"),
+        accepted.alias("accepted"),
+    ).write.mode("overwrite").partitionBy("accepted").parquet(path)
+
+
+def rejected_messages(spark: SparkSession, path: str) -> DataFrame:
+    """The reject table written by :func:`write_strict_split`."""
+    return _read_part(spark, f"{path}/accepted=false", REJECT_SCHEMA)
+
+
+REJECT_SCHEMA = "partition int, offset bigint, value binary, reason string"
+
+
+def _read_part(spark: SparkSession, path: str, schema) -> DataFrame:
+    """One side of the split; a side with no rows has no folder."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException:
+        return spark.createDataFrame([], schema)
 
 
 # -- window analytics and aggregates ----------------------------------------
