@@ -395,44 +395,91 @@ def annotate_events(events: DataFrame, config: IncidentConfig = DEFAULT_INCIDENT
     ``INC-{yyyyMMdd}-{server}-{code}-{n:04d}``; later events carry the latest
     opening's ID and time.  Entering WARNING or CRITICAL sets severity and
     threshold.  An episode runs from leaving NORMAL to the next close; its
-    first entry into CRITICAL is the only one that notifies.
+    first entry into CRITICAL is the only one that notifies.  All of these
+    are running sums, maxima or last values, so they are computed per
+    (key, chunk) and completed with the totals of the key's earlier chunks.
     """
-    order = Window.partitionBy(*KEY).orderBy("pos", "sub")
+    order = Window.partitionBy(*KEY, CHUNK).orderBy("pos", "sub")
     run = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     before = order.rowsBetween(Window.unboundedPreceding, -1)
+    earlier = _chunks().rowsBetween(Window.unboundedPreceding, -1)
     is_open = F.col("event_type") == OPENED
     new_phase = F.when(F.col("is_timeout"), F.lit(NORMAL)).otherwise(F.col("phase"))
     entering = (~F.col("is_timeout")) & F.col("phase").isin(WARNING, CRITICAL) & (F.col("event_type") != RECOVERY_STARTED)
     crit_entry = entering & (F.col("phase") == CRITICAL)
     starts_episode = (~F.col("is_timeout")) & (F.col("prev_phase") == NORMAL)
-    df = events.withColumn("_idx", F.row_number().over(order))
-    df = (
-        df.withColumn("_ts_text", utc_text(F.col("timestamp")))
-        .withColumn("seq", F.sum(is_open.cast("int")).over(run))
-        .withColumn("episode", F.sum(starts_episode.cast("int")).over(run))
-        .withColumn(
-            "_sev_set",
-            F.when(entering, F.struct(
-                F.when(F.col("phase") == CRITICAL, F.lit(CRITICAL)).otherwise(F.lit(WARNING)).alias("severity"),
-                F.when(F.col("phase") == CRITICAL, F.col("critical_threshold"))
-                .otherwise(F.col("warning_threshold")).alias("threshold"),
-            )),
-        )
+    sev_set = F.when(entering, F.struct(
+        F.when(F.col("phase") == CRITICAL, F.lit(CRITICAL)).otherwise(F.lit(WARNING)).alias("severity"),
+        F.when(F.col("phase") == CRITICAL, F.col("critical_threshold"))
+        .otherwise(F.col("warning_threshold")).alias("threshold"),
+    ))
+    # one number per event in key order: chunk, place in chunk, then sub-event
+    df = events.select(
+        "*",
+        (F.col("pos") * 2 + F.col("sub")).alias("_idx"),
+        is_open.cast("int").alias("_open"),
+        starts_episode.cast("int").alias("_start"),
+        sev_set.alias("_sev_set"),
+        F.when(is_open, F.col("timestamp")).alias("_open_ts"),
+        F.when(starts_episode, F.col("pos") * 2 + F.col("sub")).alias("_start_idx"),
+        F.when(crit_entry, F.col("pos") * 2 + F.col("sub")).alias("_crit_idx"),
+    )
+    # the events of a key stay split by chunk: local running values, plus
+    # the totals of the key's earlier chunks from one summary row per chunk
+    local = df.select(
+        "*",
+        F.sum("_open").over(run).alias("_l_opens"),
+        F.sum("_start").over(run).alias("_l_starts"),
+        F.last("_sev_set", ignorenulls=True).over(run).alias("_l_sev"),
+        F.last("_open_ts", ignorenulls=True).over(run).alias("_l_open_ts"),
+        F.max("_start_idx").over(run).alias("_l_start_idx"),
+        F.max("_crit_idx").over(before).alias("_l_crit_idx"),
     )
-    opened_id = F.format_string(
-        "INC-%s-%s-%s-%04d",
-        utc_date_compact(F.col("timestamp")),
-        F.col("server_id"),
-        F.col("code"),
-        F.col("seq"),
+    carried = (
+        df.groupBy(*KEY, CHUNK)
+        .agg(
+            F.sum("_open").alias("_t_opens"),
+            F.sum("_start").alias("_t_starts"),
+            F.max_by("_sev_set", F.when(F.col("_sev_set").isNotNull(), F.col("_idx"))).alias("_t_sev"),
+            F.max("_open_ts").alias("_t_open_ts"),
+            F.max("_start_idx").alias("_t_start_idx"),
+            F.max("_crit_idx").alias("_t_crit_idx"),
+        )
+        .select(
+            *KEY,
+            CHUNK,
+            F.coalesce(F.sum("_t_opens").over(earlier), F.lit(0)).alias("_c_opens"),
+            F.coalesce(F.sum("_t_starts").over(earlier), F.lit(0)).alias("_c_starts"),
+            F.last("_t_sev", ignorenulls=True).over(earlier).alias("_c_sev"),
+            F.max("_t_open_ts").over(earlier).alias("_c_open_ts"),
+            F.max("_t_start_idx").over(earlier).alias("_c_start_idx"),
+            F.max("_t_crit_idx").over(earlier).alias("_c_crit_idx"),
+        )
     )
-    df = (
-        df.withColumn("_sev", F.last("_sev_set", ignorenulls=True).over(run))
-        .withColumn("incident_id", F.last(F.when(is_open, opened_id), ignorenulls=True).over(run))
-        .withColumn("first_seen", F.last(F.when(is_open, F.col("_ts_text")), ignorenulls=True).over(run))
-        .withColumn("_episode_start_idx", F.max(F.when(starts_episode, F.col("_idx"))).over(run))
-        .withColumn("_prev_crit_idx", F.max(F.when(crit_entry, F.col("_idx"))).over(before))
+    df = local.join(carried, [*KEY, CHUNK]).select(
+        "*",
+        utc_text(F.col("timestamp")).alias("_ts_text"),
+        (F.col("_c_opens") + F.col("_l_opens")).alias("seq"),
+        (F.col("_c_starts") + F.col("_l_starts")).alias("episode"),
+        F.coalesce(F.col("_l_sev"), F.col("_c_sev")).alias("_sev"),
+        F.coalesce(F.col("_l_open_ts"), F.col("_c_open_ts")).alias("_latest_open"),
+        F.greatest(F.col("_l_start_idx"), F.col("_c_start_idx")).alias("_episode_start_idx"),
+        F.greatest(F.col("_l_crit_idx"), F.col("_c_crit_idx")).alias("_prev_crit_idx"),
     )
+    # the latest opening is the seq-th one of the key
+    df = df.withColumn(
+        "incident_id",
+        F.when(
+            F.col("_latest_open").isNotNull(),
+            F.format_string(
+                "INC-%s-%s-%s-%04d",
+                utc_date_compact(F.col("_latest_open")),
+                F.col("server_id"),
+                F.col("code"),
+                F.col("seq"),
+            ),
+        ),
+    ).withColumn("first_seen", utc_text(F.col("_latest_open")))
     notify = crit_entry & (
         F.col("_prev_crit_idx").isNull() | (F.col("_prev_crit_idx") < F.col("_episode_start_idx"))
     )
@@ -454,6 +501,11 @@ def annotate_events(events: DataFrame, config: IncidentConfig = DEFAULT_INCIDENT
             F.col("recovery_threshold"), F.col("unit")))
         .otherwise(resolved_message(F.col("incident_type"), F.col("server_id"), rack, F.col("value"), F.col("unit")))
     )
+    df = df.drop(
+        "_open", "_start", "_sev_set", "_open_ts", "_start_idx", "_crit_idx", "_l_opens", "_l_starts",
+        "_l_sev", "_l_open_ts", "_l_start_idx", "_l_crit_idx", "_c_opens", "_c_starts", "_c_sev",
+        "_c_open_ts", "_c_start_idx", "_c_crit_idx",
+    )
     return df.select(
         "*",
         F.col("_ts_text").alias("last_seen"),

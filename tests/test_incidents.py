@@ -210,8 +210,19 @@ def test_random_sequences_match_model(spark, config, chunk_seconds):
         got_phases.setdefault(r.server_id, {})[dense[r.server_id][r.pos]] = (
             r.phase, r.timed_out, r.crit_count, r.warn_count, r.rec_count
         )
+    ids = {}
+    for r in events.select("server_id", "pos", "sub", "event_type", "incident_id", "first_seen", "seq").collect():
+        ids.setdefault(r.server_id, []).append((dense[r.server_id][r.pos], r.sub, r))
     for server, seq in seqs.items():
         want_events, want_phases = _model_events(seq, config, as_of)
         got = sorted(got_events.get(server, []), key=lambda e: (e[0], e[2]))
         assert got == want_events, server
+        # every event carries the ID and opening time of the key's latest opening
+        opened_at = {}
+        for pos, _, r in sorted(ids.get(server, []), key=lambda x: (x[0], x[1])):
+            if r.event_type == "INCIDENT_OPENED":
+                opened_at[r.seq] = BASE + dt.timedelta(seconds=seq[pos - 1][0])
+            when = opened_at[r.seq]
+            assert r.incident_id == f"INC-{when:%Y%m%d}-{server}-CPU-{r.seq:04d}", (server, pos)
+            assert r.first_seen == when.strftime("%Y-%m-%dT%H:%M:%SZ"), (server, pos)
         assert [got_phases[server][i + 1] for i in range(len(seq))] == list(want_phases), server
