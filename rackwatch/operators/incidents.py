@@ -563,7 +563,11 @@ def detection_frames(
         shared_dir(banded.sparkSession)
         counted = counted.checkpoint(eager=True)
     phased = incident_phases(counted, config)
-    events = annotate_events(event_rows(phased, config, as_of), config)
+    raw_events = event_rows(phased, config, as_of)
+    if not banded.isStreaming:
+        # phase changes are few; both branches of the event carries read one copy
+        raw_events = raw_events.checkpoint(eager=True)
+    events = annotate_events(raw_events, config)
     return phased, events
 
 
