@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from rackwatch.config import KEY_COLUMNS, METRICS, TELEMETRY_COLUMNS, WIRE_SCHEMA
+from rackwatch.config import KEY_COLUMNS, METRICS, TELEMETRY_COLUMNS, TELEMETRY_SCHEMA, WIRE_SCHEMA
 
 # ISO-8601 reading times: date, 'T', hours and minutes, optional seconds and
 # fraction, then 'Z', a numeric offset or nothing (read as UTC).
@@ -156,7 +156,11 @@ def parse_strict(feed: DataFrame) -> tuple[DataFrame, DataFrame]:
         *[F.col(f"_{m}").alias(m) for m in METRICS],
     )
     accepted = df.select(
-        F.inline(F.when(F.col("reject_reason").isNull(), F.array(row)).otherwise(F.array().cast(T.ArrayType(row_type()))))
+        F.inline(
+            F.when(F.col("reject_reason").isNull(), F.array(row)).otherwise(
+                F.array().cast(T.ArrayType(TELEMETRY_SCHEMA))
+            )
+        )
     )
     rejected_row = F.struct("partition", "offset", "value", F.col("reject_reason").alias("reason"))
     rejected = df.select(
@@ -179,12 +183,6 @@ _REJECT_TYPE = T.StructType(
 )
 
 
-def row_type() -> T.StructType:
-    from rackwatch.config import TELEMETRY_SCHEMA
-
-    return TELEMETRY_SCHEMA
-
-
 def producer_header(headers: Column | None = None) -> Column:
     """Value of the message's ``producer`` header as text, NULL if absent."""
     headers = F.col("headers") if headers is None else headers
