@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from rackwatch.functions import checks
+from rackwatch.session import shared_dir
 from rackwatch.sources.topic import parse_telemetry, producer_values
 
 def empty_strings() -> Column:
@@ -139,6 +140,10 @@ def watermark_late_data(feed: DataFrame, delay_minutes: float = 10.0, bucket_sec
         F.col("timestamp").alias("reading_time"),
         F.floor(F.unix_seconds("arrival_time") / bucket_seconds).alias("_bucket"),
     )
+    if not feed.isStreaming:
+        # both branches below read these five columns; parse the topic once
+        shared_dir(feed.sparkSession)
+        msgs = msgs.checkpoint(eager=True)
     order_in_bucket = (
         Window.partitionBy("_bucket")
         .orderBy("arrival_time", "partition", "offset")
