@@ -51,13 +51,13 @@ def coverage_audit(feed: DataFrame, inventory: DataFrame) -> DataFrame:
     return multiple.unionByName(missing)
 
 
-def shard_ranges(inventory: DataFrame, shards: int = 4) -> DataFrame:
+def shard_ranges(inventory: DataFrame, shards: int = 4, bucket_size: int = 100_000) -> DataFrame:
     """Split the ordered server list into ``shards`` contiguous, balanced shards.
 
     Servers are the distinct IDs of the form ``SRV<number>``, ordered by number
     then text.  With S servers, q = S div N, r = S mod N: shard k takes q + 1
-    servers if k < r, else q.  The global order is one ``row_number`` over the
-    distinct server list, which is small (the fleet, not its readings).
+    servers if k < r, else q.  Servers are ranked inside buckets of server
+    numbers and offset by the counts of lower buckets.
     """
     if shards <= 0:
         raise ValueError("shards must be positive")
@@ -67,14 +67,25 @@ def shard_ranges(inventory: DataFrame, shards: int = 4) -> DataFrame:
         .distinct()
         .select("server_id", F.regexp_extract("server_id", r"^SRV([0-9]+)$", 1).cast("decimal(38,0)").alias("_n"))
     )
-    # one ordered partition over distinct server IDs, bounded by the fleet size
-    order = Window.orderBy("_n", "server_id")
-    total = Window.partitionBy()
-    df = servers.select(
+    # global rank = rank inside a bucket of server numbers + the number of
+    # servers in lower buckets, so no window orders the whole fleet at once
+    servers = servers.withColumn("_bucket", F.floor(F.col("_n") / F.lit(bucket_size)).cast("decimal(38,0)"))
+    counts = servers.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_c"))
+    offsets = counts.select(
+        "_bucket",
+        # one row per bucket of numbers: a small table
+        F.coalesce(
+            F.sum("_c").over(Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)
+        ).alias("_offset"),
+    )
+    total = counts.select(F.sum("_c")).scalar()
+    df = servers.join(offsets, "_bucket").select(
         "server_id",
         "_n",
-        (F.row_number().over(order) - 1).alias("_i"),
-        F.count(F.lit(1)).over(total).alias("_s"),
+        (F.row_number().over(Window.partitionBy("_bucket").orderBy("_n", "server_id")) - 1 + F.col("_offset")).alias(
+            "_i"
+        ),
+        total.alias("_s"),
     )
     q = F.floor(F.col("_s") / shards)
     r = F.col("_s") % shards

@@ -185,6 +185,9 @@ def test_shard_ranges(spark):
     sizes = Counter(r.shard for r in got)
     assert [sizes[k] for k in range(3)] == [7, 7, 6]
     assert {(r.shard, r.shard_first, r.shard_last) for r in got} == {(0, 1, 7), (1, 8, 14), (2, 15, 20)}
+    # tiny buckets of server numbers give the same shards
+    small = audits.shard_ranges(inventory, 3, bucket_size=3).collect()
+    assert {(r.server_id, r.shard) for r in small} == {(r.server_id, r.shard) for r in got}
     four = audits.shard_ranges(inventory, 4).collect()
     assert {(r.shard, r.shard_first, r.shard_last) for r in four} == {(0, 1, 5), (1, 6, 10), (2, 11, 15), (3, 16, 20)}
     with pytest.raises(ValueError):
