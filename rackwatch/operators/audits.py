@@ -137,38 +137,40 @@ def valid_messages(feed: DataFrame) -> DataFrame:
     return parsed.filter(checks.is_valid())
 
 
-def watermark_late_data(feed: DataFrame, delay_minutes: float = 10.0, bucket_seconds: int = 60) -> DataFrame:
+def watermark_late_data(feed: DataFrame, delay_minutes: float = 10.0, ranges: int | None = None) -> DataFrame:
     """Valid messages whose reading time is more than ``delay`` behind the
     latest reading time seen earlier in arrival order.
 
     ``seen_max`` is a running maximum in arrival order (message time, then
-    partition, offset).  It is computed in two levels so that no window
-    spans the whole topic: a running maximum inside each arrival bucket,
-    plus the maximum of all earlier buckets from per-bucket aggregates.
+    partition, offset).  The messages are range-partitioned on that order into
+    ``ranges`` parts (default: the shuffle partition count); Spark samples the
+    keys for the bounds, so a burst of arrivals within one minute is spread
+    over many parts.  Each message takes the running maximum inside its part
+    and the maximum of all earlier parts, a table of one row per part.
     """
+    spark = feed.sparkSession
+    parts = ranges or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    order = ("arrival_time", "partition", "offset")
     msgs = valid_messages(feed).select(
-        "partition", "offset", "server_id", "arrival_time",
-        F.col("timestamp").alias("reading_time"),
-        F.floor(F.unix_seconds("arrival_time") / bucket_seconds).alias("_bucket"),
-    )
-    if not feed.isStreaming:
-        # both branches below read these five columns; parse the topic once
-        shared_dir(feed.sparkSession)
-        msgs = msgs.checkpoint(eager=True)
-    order_in_bucket = (
-        Window.partitionBy("_bucket")
-        .orderBy("arrival_time", "partition", "offset")
-        .rowsBetween(Window.unboundedPreceding, -1)
-    )
-    local = msgs.withColumn("_local_max", F.max("reading_time").over(order_in_bucket))
-    bucket_max = msgs.groupBy("_bucket").agg(F.max("reading_time").alias("_bmax"))
-    # the bucket summary has one row per arrival bucket (it grows with the
-    # time span, not the message count); its prefix maximum is one ordered pass
-    carried = bucket_max.select(
-        "_bucket",
-        F.max("_bmax").over(Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)).alias("_carry"),
-    )
-    joined = local.join(carried, "_bucket")
+        "partition", "offset", "server_id", "arrival_time", F.col("timestamp").alias("reading_time"),
+    )
+    # part index = position of the range in arrival order; written once so
+    # that both branches below see the same parts and the topic is parsed once
+    shared_dir(spark)
+    ranged = (
+        msgs.repartitionByRange(parts, *order)
+        .withColumn("_range", F.spark_partition_id())
+        .checkpoint(eager=True)
+    )
+    in_range = Window.partitionBy("_range").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    local = ranged.withColumn("_local_max", F.max("reading_time").over(in_range))
+    range_max = ranged.groupBy("_range").agg(F.max("reading_time").alias("_rmax"))
+    carried = range_max.select(
+        "_range",
+        # at most ``parts`` rows, so one ordered partition and a broadcast are bounded
+        F.max("_rmax").over(Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)).alias("_carry"),
+    )
+    joined = local.join(F.broadcast(carried), "_range")
     seen = F.greatest(F.col("_local_max"), F.col("_carry"))
     delay = int(delay_minutes * 60_000_000)
     return joined.select(

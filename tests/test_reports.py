@@ -126,6 +126,10 @@ def test_watermark_late_data(spark, root, feed_rows):
     assert got.keys() == want.keys()
     for k, v in want.items():
         assert got[k] == pytest.approx(v)
+    # one range, and many small ranges whose maxima carry into later ones
+    for parts in (1, 61):
+        split = audits.watermark_late_data(src.read_feed(spark, root), ranges=parts)
+        assert {(r.partition, r.offset): r.lateness_seconds for r in split.collect()} == got
 
 
 def test_incident_rollups_agree_with_events(spark, root):
