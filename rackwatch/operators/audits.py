@@ -94,13 +94,13 @@ def shard_ranges(inventory: DataFrame, shards: int = 4, bucket_size: int = 100_0
         r + F.floor((F.col("_i") - big) / F.greatest(q, F.lit(1)))
     )
     df = df.withColumn("shard", shard.cast("int"))
-    per_shard = Window.partitionBy("shard")
-    return df.select(
-        "server_id",
-        F.col("_n").cast("long").alias("number"),
-        "shard",
-        F.min("_n").over(per_shard).cast("long").alias("shard_first"),
-        F.max("_n").over(per_shard).cast("long").alias("shard_last"),
+    # one row per shard (at most ``shards`` rows), aggregated map-side
+    bounds = df.groupBy("shard").agg(
+        F.min("_n").cast("long").alias("shard_first"),
+        F.max("_n").cast("long").alias("shard_last"),
+    )
+    return df.join(F.broadcast(bounds), "shard").select(
+        "server_id", F.col("_n").cast("long").alias("number"), "shard", "shard_first", "shard_last",
     )
 
 
