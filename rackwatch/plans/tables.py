@@ -91,6 +91,18 @@ def strictly_parsed_feed(spark: SparkSession, root: str, output_path: str | None
     return _read_part(spark, f"{target}/accepted=true", TELEMETRY_SCHEMA)
 
 
+def rejected_messages_report(spark: SparkSession, root: str, output_path: str | None = None) -> DataFrame:
+    """Reject table of strict parsing: partition, offset, raw value and the
+    reason, for every message that strict parsing refuses.
+
+    The same single write as :func:`strictly_parsed_feed`, read back from the
+    ``accepted=false`` side.
+    """
+    target = output_path or f"{new_work_dir(spark, 'strict-parse')}/messages"
+    write_strict_split(feed(spark, root), target)
+    return rejected_messages(spark, target)
+
+
 def write_strict_split(messages: DataFrame, path: str) -> None:
     """Write strictly parsed messages once, split into accepted and rejected."""
     parsed = strict_parse_columns(messages)

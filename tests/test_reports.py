@@ -197,3 +197,22 @@ def test_shard_ranges(spark):
     with pytest.raises(ValueError):
         audits.shard_ranges(inventory, 0)
     assert not any(math.isnan(r.number) for r in got)
+
+
+def test_strict_split_tables(spark, data_dir, tmp_path):
+    """The written split equals the in-memory one, and together the two
+    sides hold every message of the topic."""
+    from rackwatch.sources.topic import parse_strict
+
+    for scale in ("sf0.01", "odd"):
+        folder = os.path.join(data_dir, scale)
+        target = str(tmp_path / scale / "messages")
+        rejected = t.rejected_messages_report(spark, folder, output_path=target)
+        accepted = t._read_part(spark, f"{target}/accepted=true", t.TELEMETRY_SCHEMA)
+        messages = src.read_feed(spark, folder)
+        assert accepted.count() + rejected.count() == messages.count()
+        want_ok, want_bad = parse_strict(messages)
+        got = Counter((r.partition, r.offset, r.reason) for r in rejected.collect())
+        assert got == Counter((r.partition, r.offset, r.reason) for r in want_bad.collect())
+        assert all(reason for _, _, reason in got)
+        assert accepted.count() == want_ok.count()
