@@ -38,10 +38,11 @@ def shared_dir(spark: SparkSession) -> str:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at a shared folder"
         )
+    # spark.checkpoint.dir cannot be set on a running session; later calls
+    # find this folder through the context's checkpoint folder
     path = tempfile.mkdtemp(prefix="rackwatch-")
-    spark.conf.set("spark.checkpoint.dir", path)
     spark.sparkContext.setCheckpointDir(path)
-    return path
+    return spark.sparkContext.getCheckpointDir().rstrip("/")
 
 
 def new_work_dir(spark: SparkSession, name: str) -> str:
