@@ -149,3 +149,26 @@ def test_dedup_keeps_first_arrival(spark, data_dir):
         first.setdefault((m.server_id, m.timestamp), m)
     want = sorted(tuple(m[c] for c in TELEMETRY_SCHEMA.fieldNames()) for m in first.values())
     assert got == want
+
+
+def test_stream_state_equals_table_state(spark, data_dir):
+    """The detector state read back from the stream checkpoint equals the
+    table job's incident state, except keys the stream closed by timeout
+    once the watermark passed their last reading by the timeout."""
+    timeout = dt.timedelta(minutes=30)
+    watermark_delay = dt.timedelta(minutes=10)
+    for scale in ("sf0.001", "sf0.01"):
+        root = os.path.join(data_dir, scale)
+        got = {(r.server_id, r.incident_type): r for r in streams.incident_stream_state_job(spark, root).collect()}
+        want = {(r.server_id, r.incident_type): r for r in tables.incident_state_report(spark, root).collect()}
+        assert got.keys() == want.keys()
+        end = max(r.last_timestamp for r in want.values())
+        for key, w in want.items():
+            g = got[key]
+            if g.phase == "NORMAL" and w.phase != "NORMAL":
+                assert w.last_timestamp + timeout <= end - watermark_delay, key
+                assert (g.crit_count, g.warn_count, g.rec_count, g.last_value, g.last_timestamp) == (
+                    w.crit_count, w.warn_count, w.rec_count, w.last_value, w.last_timestamp
+                ), key
+            else:
+                assert tuple(g) == tuple(w), key
