@@ -154,13 +154,13 @@ def watermark_late_data(feed: DataFrame, delay_minutes: float = 10.0, ranges: in
     msgs = valid_messages(feed).select(
         "partition", "offset", "server_id", "arrival_time", F.col("timestamp").alias("reading_time"),
     )
-    # part index = position of the range in arrival order; written once so
-    # that both branches below see the same parts and the topic is parsed once
+    # parse the topic once; the range bounds are then sampled from this copy
     shared_dir(spark)
+    msgs = msgs.checkpoint(eager=True)
+    # part index = position of the range in arrival order, written once: the
+    # bounds are sampled, so both branches below must read the same copy
     ranged = (
-        msgs.repartitionByRange(parts, *order)
-        .withColumn("_range", F.spark_partition_id())
-        .checkpoint(eager=True)
+        msgs.repartitionByRange(parts, *order).withColumn("_range", F.spark_partition_id()).checkpoint(eager=True)
     )
     in_range = Window.partitionBy("_range").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
     local = ranged.withColumn("_local_max", F.max("reading_time").over(in_range))
