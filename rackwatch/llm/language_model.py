@@ -22,8 +22,8 @@ from pyspark.sql import functions as F
 from rackwatch.llm.hashing import batches, word_hashes
 from rackwatch.session import written
 
-DEPTH = 4  # bytes of context
-BLOCK_BYTES = 16 << 20  # text in a block
+DEPTH = 5  # bytes of context
+BLOCK_BYTES = 32 << 20  # text in a block
 GROUPS = 512  # tasks' worth of contexts, by their last two bytes
 EDGE = 0xFF  # never in UTF-8: ends each text and stands before it
 END = 0  # the end token's key among word hashes

@@ -12,7 +12,18 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rackwatch.llm import bpe, fingerprints, language_model, packing, quality, shards
+from rackwatch.llm import (
+    bpe,
+    fingerprints,
+    html_text,
+    jaccard_join,
+    language_id,
+    language_model,
+    line_dedup,
+    packing,
+    quality,
+    shards,
+)
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -111,3 +122,27 @@ def language_model_report(spark: SparkSession, folder: str) -> DataFrame:
 def packing_report(spark: SparkSession, folder: str) -> DataFrame:
     """Documents packed into windows of 2048 tokens, one row per piece."""
     return packing.pack(_table(spark, folder, "documents"), _vocabulary("word_bpe_49k.json"))
+
+
+def jaccard_groups_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents with 85 % of their four-word shingles in common."""
+    return jaccard_join.similar_groups(_table(spark, folder, "documents"), shingle=4, percent=85)
+
+
+def language_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Predicted language of every document, learned from three in four."""
+    docs = _table(spark, folder, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2
+    model = language_id.fit(docs.where(~held_out))
+    return language_id.identify(docs.select("doc_id", held_out.alias("held_out"), "text"), model).drop("text")
+
+
+def repeated_lines_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document without the passages that an earlier one already has."""
+    docs = _table(spark, folder, "documents").select("doc_id", "text")
+    return line_dedup.drop_repeats(docs).select("doc_id", "removed_lines", "text")
+
+
+def page_text_report(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every web page."""
+    return html_text.extract(_table(spark, folder, "pages")).withColumn("n_chars", F.length("text").cast("long"))
