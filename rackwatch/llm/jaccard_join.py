@@ -1,10 +1,11 @@
 """Similarity join of texts by the Jaccard index of their word shingles.
 
 Two sets that overlap enough share a token among their first few in any common
-order.  The order here is by the frequency of a token's class (tokens are
-classed by hash), rare first.  Rare tokens are indexed alone.  Frequent ones
-would bring too many texts together, so their prefixes are longer and pairs of
-them are indexed: enough tokens are shared there that two fall into one group.
+order.  The order here is by how many texts hold a token, rare first, so a
+text's first tokens are mostly its own and need no index entry.  Rare shared
+tokens are indexed alone.  Frequent ones would bring too many texts together,
+so their prefixes are longer and pairs of them are indexed: enough tokens are
+shared there that two fall into one group.
 
 Texts that share an index entry form clusters, and exact comparison inside the
 clusters decides.  Equal sets are one node from the start.  No pair of texts
@@ -13,11 +14,10 @@ is ever a row.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -25,13 +25,14 @@ from rackwatch.llm.components import components
 from rackwatch.llm.hashing import BASE, batches, mix, shingle_hashes, word_hashes
 from rackwatch.session import written
 
-CLASS_BITS = 18  # classes of tokens whose frequency is counted
+BLOCK_BYTES = 16 << 20  # text whose tokens are counted together
+FREQUENT = 1000  # texts that hold a frequent token, at least
 BLOCK = 2000  # texts of a cluster that one task compares; larger clusters are split
 
 
 def _sets(texts: list[str | None], size: int) -> Iterator[tuple[int, np.ndarray]]:
     """Each text's index and its distinct shingles, sorted."""
-    for first, last in batches(texts):
+    for first, last in batches([len(text or "") for text in texts]):
         hashes, owner = shingle_hashes(*word_hashes(texts[first:last]), size)
         bounds = np.searchsorted(owner, np.arange(last - first + 1))
         for i in range(last - first):
@@ -44,6 +45,18 @@ def _node(tokens: np.ndarray) -> np.int64:
     return mix(mix(total * BASE + odd) + np.uint64(len(tokens))).view(np.int64)[0]
 
 
+def _dealt(tokens: np.ndarray, tasks: int) -> np.ndarray:
+    """The task that counts a token, and the 32 bits by which it knows it."""
+    return (tokens % np.uint64(tasks) << np.uint64(32)) | (tokens >> np.uint64(32))
+
+
+def _held(sets: Iterable[tuple[int, np.ndarray]], tasks: int) -> tuple[np.ndarray, np.ndarray]:
+    """The tokens of all sets, as dealt and sorted, and how many sets hold each."""
+    own = [_dealt(tokens, tasks) for _, tokens in sets]
+    keys, count = np.unique(np.concatenate(own), return_counts=True)
+    return keys, np.minimum(count, 65535).astype(np.uint16)
+
+
 def _needed(n: int, percent: int) -> int:
     """Tokens that a set of ``n`` shares with any set it links to."""
     return -(-percent * n // 100)
@@ -63,16 +76,20 @@ def _pairs(tokens: np.ndarray, groups: int) -> np.ndarray:
     return np.concatenate(found) if found else tokens[:0]
 
 
-def index_keys(tokens: np.ndarray, classes: np.ndarray, frequent: float, percent: int) -> np.ndarray:
-    """The index entries of one set: any two linked, unequal sets share one."""
+def index_keys(tokens: np.ndarray, count: np.ndarray, percent: int) -> np.ndarray:
+    """The index entries of one set: any two linked, unequal sets share one.
+
+    ``count`` says how many sets hold each token; it must be the same number
+    for a token wherever it occurs.
+    """
     n = len(tokens)
     if 100 * n < percent * (n + 1):
         return tokens[:0]  # so small that only equal sets link
-    count = classes[tokens >> np.uint64(64 - CLASS_BITS)]
     order = np.lexsort((tokens, count))
-    tokens, common = tokens[order], count[order] > frequent
+    tokens, count = tokens[order], count[order]
+    common = count >= FREQUENT
     prefix = n - _needed(n, percent) + 1
-    keys = [tokens[:prefix][~common[:prefix]]]
+    keys = [tokens[:prefix][(count[:prefix] > 1) & ~common[:prefix]]]
     if common[prefix - 1]:
         # the number of groups depends on the size band; a linked set is in the same or the next one
         bands = {_needed(n, percent).bit_length(), (100 * n // percent).bit_length()}
@@ -132,72 +149,78 @@ def similar_groups(
     and stay alone.  Repeated rows are kept, each with its group; ids are
     numbers and NULL ids count as larger than any.  Other columns are not read.
     """
-    docs = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
-
-    def measure(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        classes = np.zeros(1 << CLASS_BITS, np.int64)
-        names = ["id", "n", "node", "class"]
-        for batch in parts:
-            sizes, nodes = np.zeros(batch.num_rows, np.int64), np.zeros(batch.num_rows, np.int64)
-            for i, tokens in _sets(batch["text"].to_pylist(), shingle):
-                sizes[i], nodes[i] = len(tokens), _node(tokens)
-                np.add.at(classes, tokens >> np.uint64(64 - CLASS_BITS), 1)
-            yield pa.RecordBatch.from_arrays(
-                [batch["id"], pa.array(sizes), pa.array(nodes), pa.nulls(batch.num_rows, pa.int32())], names
-            )
-        used = np.flatnonzero(classes)
-        yield pa.RecordBatch.from_arrays(
-            [pa.nulls(len(used), pa.int64()), pa.array(classes[used]), pa.nulls(len(used), pa.int64()), pa.array(used.astype(np.int32))], names
-        )
-
-    measured = written(docs.mapInArrow(measure, "id long, n long, node long, class int"), "shingle-sets")
-    sets = measured.where("class IS NULL").select("id", "n", "node")
-    # at most 2 ** CLASS_BITS rows, whatever the input
-    counted = measured.where("class IS NOT NULL").groupBy("class").agg(F.sum("n").alias("n")).toPandas()
-    classes = np.zeros(1 << CLASS_BITS, np.int64)
-    classes[counted["class"].to_numpy(np.int64)] = counted["n"].to_numpy(np.int64)
-    frequent = 2 * classes.mean() + 1000
-    shared = docs.sparkSession.sparkContext.broadcast(classes)
-
-    def index(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        done: set[int] = set()  # copies in one task are indexed once
-        for batch in parts:
-            keys, nodes = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
-            for _, tokens in _sets(batch["text"].to_pylist(), shingle):
-                node = int(_node(tokens))
-                if node not in done:
-                    done.add(node)
-                    keys.append(index_keys(tokens, shared.value, frequent, percent))
-                    nodes.append(np.full(len(keys[-1]), node))
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(np.concatenate(keys).view(np.int64)), pa.array(np.concatenate(nodes))], ["key", "node"]
-            )
-
-    entries = written(docs.select("text").mapInArrow(index, "key long, node long"), "shingle-index")
+    spark = docs.sparkSession
+    docs = docs.select(F.col(id_col).cast("long").alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
+    size = docs.agg(F.sum(F.octet_length("text") + 1).alias("bytes")).first()["bytes"] or 0
+    docs = docs.withColumn("block", F.pmod(F.xxhash64("id"), F.lit(1 + size // BLOCK_BYTES)).cast("int"))
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+    def ask(table: pa.Table) -> pa.Table:
+        """The block's distinct tokens, dealt to the tasks that count them."""
+        keys, count = _held(_sets(table["text"].to_pylist(), shingle), tasks)
+        cuts = np.searchsorted(keys >> np.uint64(32), np.arange(1, tasks))
+        return pa.table({
+            "part": np.arange(tasks, dtype=np.int32),
+            "block": np.full(tasks, table["block"][0].as_py(), np.int32),
+            "tokens": pa.array([k.astype(np.uint32).tobytes() for k in np.split(keys, cuts)], pa.binary()),
+            "count": pa.array([c.tobytes() for c in np.split(count, cuts)], pa.binary()),
+        })
+
+    def count(table: pa.Table) -> pa.Table:
+        """How many texts of all blocks hold each token asked for."""
+        tokens = [np.frombuffer(x.as_py(), np.uint32) for x in table["tokens"]]
+        held = np.concatenate([np.frombuffer(x.as_py(), np.uint16) for x in table["count"]])
+        found, place = np.unique(np.concatenate(tokens), return_inverse=True)
+        total = np.minimum(np.bincount(place, held, len(found)), 65535).astype(np.uint16)[place]
+        answers = np.split(total, np.cumsum([len(t) for t in tokens])[:-1])
+        return pa.table({
+            "block": table["block"], "part": table["part"], "count": pa.array([a.tobytes() for a in answers], pa.binary())
+        })
+
+    questions = docs.select("block", "text").groupBy("block").applyInArrow(ask, "part int, block int, tokens binary, count binary")
+    answers = questions.groupBy("part").applyInArrow(count, "block int, part int, count binary")
+
+    def index(texts: pa.Table, answers: pa.Table) -> pa.Table:
+        """Size and node of every set; entries and tokens of those that may link."""
+        sets = [tokens for _, tokens in _sets(texts["text"].to_pylist(), shingle)]
+        keys, _ = _held(enumerate(sets), tasks)
+        parts = zip(answers["part"].to_pylist(), answers["count"].to_pylist(), strict=True)
+        total = np.frombuffer(b"".join([c for _, c in sorted(parts)]), np.uint16)
+        nodes, entries, kept, done = [_node(tokens) for tokens in sets], [], [], set()
+        for node, tokens in zip(nodes, sets, strict=True):
+            own = tokens[:0]
+            if node not in done:  # copies in one block are indexed once
+                done.add(node)
+                own = index_keys(tokens, total[np.searchsorted(keys, _dealt(tokens, tasks))], percent)
+            entries.append(own.view(np.int64))
+            kept.append(tokens.view(np.int64) if len(own) else None)
+        longs = pa.list_(pa.int64())
+        return pa.table({
+            "id": texts["id"], "n": pa.array([len(t) for t in sets], pa.int64()), "node": pa.array(nodes, pa.int64()),
+            "entries": pa.array(entries, longs), "tokens": pa.array(kept, longs),
+        })
+
+    sets = written(
+        docs.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(
+            index, "id long, n long, node long, entries array<long>, tokens array<long>"
+        ),
+        "shingle-sets",
+    )
+    entries = sets.select("node", F.explode("entries").alias("key"))
     first = entries.groupBy("key").agg(F.min("node").alias("first"), F.max("node").alias("last")).where("first < last")
     clusters = written(components(entries.join(first, "key").select("node", "first")), "clusters")
 
-    chosen = sets.groupBy("node").agg(F.min("id").alias("id")).join(clusters, "node")
-    sizes = clusters.groupBy("component").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
+    blocks = clusters.groupBy("component").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
     own = F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")
     every = F.sequence(F.lit(0), F.col("blocks") - 1)
     # each two blocks of a large cluster meet once
-    chosen = chosen.join(sizes, "component").select(
-        "id", "node", "component", F.transform(every, lambda i: F.least(i, own) * F.col("blocks") + F.greatest(i, own)).alias("meetings")
+    meetings = F.transform(every, lambda i: F.least(i, own) * F.col("blocks") + F.greatest(i, own))
+    candidates = (
+        sets.where("tokens IS NOT NULL")
+        .join(clusters.join(blocks, "component").select("node", "component", meetings.alias("meetings")), "node")
+        .select("node", "component", "tokens", F.explode("meetings").alias("meeting"))
     )
 
-    def collect(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in parts:
-            tokens = [t.view(np.int64) for _, t in _sets(batch["text"].to_pylist(), shingle)]
-            yield pa.RecordBatch.from_arrays(
-                [batch["node"], batch["component"], batch["meetings"], pa.array(tokens, pa.list_(pa.int64()))],
-                ["node", "component", "meetings", "tokens"],
-            )
-
-    candidates = docs.join(chosen, "id").select("text", "node", "component", "meetings")
-    candidates = candidates.mapInArrow(collect, "node long, component long, meetings array<int>, tokens array<long>")
-    candidates = candidates.select("node", "component", "tokens", F.explode("meetings").alias("meeting"))
-
     def compare(table: pa.Table) -> pa.Table:
         """Links that span the components of every cluster in the table."""
         cluster, nodes = table["component"].to_numpy(), table["node"].to_numpy()
@@ -212,7 +235,6 @@ def similar_groups(
             found.append((nodes[members], nodes[members[root]] if len(members) else nodes[members]))
         return pa.table({"node": np.concatenate([a for a, _ in found]), "root": np.concatenate([b for _, b in found])})
 
-    tasks = max(1, int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     task = F.pmod(F.xxhash64("component", "meeting"), F.lit(8 * tasks))
     links = candidates.groupBy(task.alias("task")).applyInArrow(compare, "node long, root long")
     groups = components(links)
