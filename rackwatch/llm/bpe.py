@@ -8,6 +8,7 @@ Ids equal those of the ``tokenizers`` library for the same vocabulary file.
 
 from __future__ import annotations
 
+import itertools
 import json
 import re
 import unicodedata
@@ -175,7 +176,7 @@ class BytePairs:
 
     def decode(self, ids: list[int]) -> str:
         """The text of a sequence of ids, special tokens included."""
-        return b"".join([self.pieces[i] for i in ids]).decode("utf-8", "replace")
+        return b"".join(map(self.pieces.__getitem__, ids)).decode("utf-8", "replace")
 
 
 def text_slices(batch: pa.RecordBatch, column: str, size: int = 1 << 21) -> Iterator[pa.RecordBatch]:
@@ -224,7 +225,9 @@ def decode_column(df: DataFrame, vocabulary: str, ids: str = "ids", text: str =
     def run(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pairs = BytePairs(vocabulary)
         for batch in parts:
-            texts = [pairs.decode(x or []) for x in (batch[ids].slice(i, 1).to_pylist()[0] for i in range(batch.num_rows))]
+            ends = np.concatenate(([0], np.cumsum(pa.compute.fill_null(pa.compute.list_value_length(batch[ids]), 0).to_numpy(zero_copy_only=False))))
+            flat = batch[ids].flatten().to_numpy(zero_copy_only=False)
+            texts = [pairs.decode(flat[a:b].tolist()) for a, b in itertools.pairwise(ends.tolist())]
             yield pa.RecordBatch.from_arrays([*[batch[c] for c in kept], pa.array(texts, pa.string())], [*kept, text])
 
     return df.mapInArrow(run, schema)

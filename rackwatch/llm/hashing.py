@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
+
 import numpy as np
 
 SPACE = np.zeros(256, bool)
@@ -18,16 +20,16 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-def batches(texts: list[str | None], size: int = 1 << 20):
-    """(first, last) index ranges of texts with about ``size`` characters each."""
-    first, total = 0, 0
-    for i, text in enumerate(texts):
-        total += len(text or "")
+def batches(lengths: Iterable[int], size: int = 1 << 20) -> Iterator[tuple[int, int]]:
+    """(first, last) index ranges with a total length of about ``size`` each."""
+    first, total, last = 0, 0, 0
+    for last, length in enumerate(lengths, 1):
+        total += length
         if total >= size:
-            yield first, i + 1
-            first, total = i + 1, 0
-    if first < len(texts):
-        yield first, len(texts)
+            yield first, last
+            first, total = last, 0
+    if first < last:
+        yield first, last
 
 
 def word_hashes(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:

@@ -26,7 +26,7 @@ DEPTH = 5  # bytes of context
 BLOCK_BYTES = 32 << 20  # text in a block
 GROUPS = 512  # tasks' worth of contexts, by their last two bytes
 EDGE = 0xFF  # never in UTF-8: ends each text and stands before it
-END = 0  # the end token's key among word hashes
+WORD = np.uint64(1 << 63)  # set in the keys of words, never in those of n-grams
 LOG2 = np.log(2.0)
 
 
@@ -132,31 +132,30 @@ def _unsigned(column: pa.ChunkedArray) -> np.ndarray:
     return column.to_numpy().view(np.uint64)
 
 
+def tokens_of(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
+    """Keys of the texts' words and of one end each, and the text's index."""
+    words, owner = word_hashes(texts)
+    ends = np.full(len(texts), WORD)
+    return np.concatenate((words | WORD, ends)), np.concatenate((owner, np.arange(len(texts))))
+
+
+def _chunks(table: pa.Table) -> Iterator[tuple[int, int, list[str]]]:
+    """The table's texts, a quarter of a million bytes at a time."""
+    for first, last in batches(pa.compute.binary_length(table["text"]).to_numpy(), 1 << 18):
+        yield first, last, table["text"].slice(first, last - first).to_pylist()
+
+
 def _contents(table: pa.Table, depth: int) -> pa.Table:
     """The distinct n-grams and words of a block, with their training counts."""
-    texts, train = table["text"].to_pylist(), table["train"].to_numpy()
-    found: dict[bool, list] = {False: [], True: []}
-    for first, last in batches(texts):
-        some = texts[first:last]
-        words, owner = word_hashes(some)
-        ends = np.full(last - first, END, np.uint64)
-        for word, (keys, owner) in (
-            (False, byte_grams(some, depth)),
-            (True, (np.concatenate((words, ends)), np.concatenate((owner, np.arange(last - first))))),
-        ):
+    train, found = table["train"].to_numpy(), []
+    for first, last, texts in _chunks(table):
+        for keys, owner in (byte_grams(texts, depth), tokens_of(texts)):
             keys, place = np.unique(keys, return_inverse=True)
-            found[word].append((keys, np.bincount(place, train[first:last][owner], len(keys))))
-    parts = []
-    for word, lists in found.items():
-        keys, place = np.unique(np.concatenate([k for k, _ in lists]), return_inverse=True)
-        n = np.bincount(place, np.concatenate([n for _, n in lists]), len(keys)).astype(np.int64)
-        parts.append(pa.table({
-            "block": pa.array(np.full(len(keys), table["block"][0].as_py(), np.int32)),
-            "word": pa.array(np.full(len(keys), word)),
-            "key": pa.array(keys.view(np.int64)),
-            "n": pa.array(n),
-        }))
-    return pa.concat_tables(parts)
+            found.append((keys, np.bincount(place, train[first:last][owner], len(keys))))
+    keys, place = np.unique(np.concatenate([k for k, _ in found]), return_inverse=True)
+    n = np.bincount(place, np.concatenate([n for _, n in found]), len(keys)).astype(np.int64)
+    block = np.full(len(keys), table["block"][0].as_py(), np.int32)
+    return pa.table({"block": block, "key": keys.view(np.int64), "n": n})
 
 
 def score(docs: DataFrame, train: Column, id_col: str = "doc_id", text_col: str = "text", depth: int = DEPTH) -> DataFrame:
@@ -180,18 +179,16 @@ def score(docs: DataFrame, train: Column, id_col: str = "doc_id", text_col: str
     rows = rows.withColumn("block", F.pmod(F.xxhash64("id"), F.lit(blocks)).cast("int"))
 
     contents = written(
-        rows.groupBy("block").applyInArrow(
-            lambda table: _contents(table, depth), "block int, word boolean, key long, n long"
-        ),
+        rows.groupBy("block").applyInArrow(lambda table: _contents(table, depth), "block int, key long, n long"),
         "text-contents",
     )
-    counts = contents.groupBy("word", "key").agg(F.sum("n").alias("n"))
-    words = counts.where("word")
+    counts = contents.groupBy("key").agg(F.sum("n").alias("n"))
+    words = counts.where("key < 0")
     seen = words.agg(F.sum("n").alias("tokens"), F.count_if(F.col("n") > 0).alias("distinct")).first()
     tokens, distinct = seen["tokens"] or 0, seen["distinct"]
 
     recent = F.shiftright("key", 8 * (depth - 1))
-    grams = written(counts.where("NOT word").select("key", "n", F.pmod(recent, F.lit(GROUPS)).alias("part")), "byte-grams")
+    grams = written(counts.where("key >= 0").select("key", "n", F.pmod(recent, F.lit(GROUPS)).alias("part")), "byte-grams")
 
     def lower(table: pa.Table) -> pa.Table:
         """What the one-byte contexts need to know of a part: few numbers."""
@@ -215,36 +212,31 @@ def score(docs: DataFrame, train: Column, id_col: str = "doc_id", text_col: str
     def predict(table: pa.Table) -> pa.Table:
         keys = _unsigned(table["key"])
         mixed, known, _ = subtree(keys, table["n"].to_numpy().astype(float), depth)
-        return pa.table({"key": table["key"], "value": root.finish(keys, mixed, known, depth)})
+        value = root.finish(keys, mixed, known, depth).astype(np.float32)
+        return pa.table({"key": table["key"], "value": value})
 
-    values = grams.groupBy("part").applyInArrow(predict, "key long, value double").select(F.lit(False).alias("word"), "key", "value")
-    values = values.unionByName(words.select("word", "key", F.col("n").cast("double").alias("value")))
-    answers = contents.select("block", "word", "key").join(values, ["word", "key"])
+    values = grams.groupBy("part").applyInArrow(predict, "key long, value float")
+    values = values.unionByName(words.select("key", F.col("n").cast("float").alias("value")))
+    answers = contents.select("block", "key").join(values, "key")
 
     def scored(left: pa.Table, right: pa.Table) -> pa.Table:
-        lookup = {}
-        for word in (False, True):
-            own = right.filter(pa.compute.equal(right["word"], word))
-            keys = _unsigned(own["key"])
-            order = np.argsort(keys)
-            lookup[word] = keys[order], own["value"].to_numpy()[order]
-        texts, parts = left["text"].to_pylist(), []
-        for first, last in batches(texts):
-            some, n = texts[first:last], last - first
-            keys, owner = byte_grams(some, depth)
-            total = np.bincount(owner, lookup[False][1][np.searchsorted(lookup[False][0], keys)], n)
-            words, word_owner = word_hashes(some)
-            words = np.concatenate((words, np.full(n, END, np.uint64)))
-            word_owner = np.concatenate((word_owner, np.arange(n)))
-            count = lookup[True][1][np.searchsorted(lookup[True][0], words)]
-            base = np.bincount(word_owner, np.log10((count + 1) / (tokens + distinct + 1)), n)
-            parts.append((np.bincount(word_owner, minlength=n), np.bincount(word_owner, count > 0, n), base, total, np.bincount(owner, minlength=n)))
+        known, values = _unsigned(right["key"]), right["value"].to_numpy()
+        order, parts = np.argsort(known), []
+        known, values = known[order], values[order].astype(float)
+        for first, last, texts in _chunks(left):
+            n = last - first
+            keys, owner = byte_grams(texts, depth)
+            total, n_bytes = np.bincount(owner, values[np.searchsorted(known, keys)], n), np.bincount(owner, minlength=n)
+            keys, owner = tokens_of(texts)
+            count = values[np.searchsorted(known, keys)]
+            base = np.bincount(owner, np.log10((count + 1) / (tokens + distinct + 1)), n)
+            parts.append((np.bincount(owner, minlength=n), np.bincount(owner, count > 0, n), base, total, n_bytes))
         n_tokens, n_known, base, total, n_bytes = (np.concatenate(x) for x in zip(*parts, strict=True)) if parts else [np.zeros(0)] * 5
         return pa.table({
             "id": left["id"],
             "n_tokens": n_tokens.astype(np.int64),
             "n_known": n_known.astype(np.int64),
-            "train_tokens": np.full(len(texts), tokens, np.int64),
+            "train_tokens": np.full(len(total), tokens, np.int64),
             "base_score": base.astype(float),
             "score": total.astype(float),
             "code_length": -total / np.log10(2) / np.maximum(n_bytes, 1),
