@@ -144,7 +144,7 @@ class BytePairs:
         words = list({w for words in split for w in words})
         raw = [w.encode() for w in words]
         sizes = np.array([len(w) for w in raw])
-        width, largest = 2, max(sizes, default=0)
+        width, largest = 2, max([2, *sizes])
         while width < 2 * largest:
             own = np.flatnonzero((sizes <= width) & ((sizes > width // 2) | (width == 2))).tolist()
             step = max(1, BLOCK // width)
