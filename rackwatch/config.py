@@ -82,8 +82,8 @@ DECISION_FIELDS: tuple[str, ...] = (
     "notification_required",
 )
 
-SERVER_ID_PATTERN = r"^SRV[0-9]{3,}$"
-RACK_ID_PATTERN = r"^RACK[0-9]{2,}$"
+SERVER_ID_PATTERN = r"^SRV[0-9]{3,}\z"
+RACK_ID_PATTERN = r"^RACK[0-9]{2,}\z"
 
 TELEMETRY_TOPIC = "server_telemetry"
 

@@ -63,9 +63,9 @@ def shard_ranges(inventory: DataFrame, shards: int = 4, bucket_size: int = 100_0
         raise ValueError("shards must be positive")
     servers = (
         inventory.select("server_id")
-        .filter(F.col("server_id").rlike(r"^SRV[0-9]+$"))
+        .filter(F.col("server_id").rlike(r"^SRV[0-9]+\z"))
         .distinct()
-        .select("server_id", F.regexp_extract("server_id", r"^SRV([0-9]+)$", 1).cast("decimal(38,0)").alias("_n"))
+        .select("server_id", F.regexp_extract("server_id", r"^SRV([0-9]+)\z", 1).cast("decimal(38,0)").alias("_n"))
     )
     # global rank = rank inside a bucket of server numbers + the number of
     # servers in lower buckets, so no window orders the whole fleet at once

@@ -16,8 +16,8 @@ from rackwatch.config import METRICS, NETWORK_MAX, STANDARD_RULES, Rule
 
 BANDS = ("critical", "warning", "neutral", "recovery")
 
-# Largest rule table that is broadcast; larger ones take a shuffle join.
-MAX_BROADCAST_RULES = 10_000
+# Parts into which the readings of one metric are dealt for the rule join.
+RULE_JOIN_PARTS = 64
 
 RULE_VALUE_COLUMNS = (
     "server_id", "rack_id", "timestamp", "incident_type", "value",
@@ -120,15 +120,20 @@ def _rule_table(rules: DataFrame) -> DataFrame:
     return ordered
 
 
-def apply_rules(valid: DataFrame, rules: DataFrame, broadcast_limit: int = MAX_BROADCAST_RULES) -> DataFrame:
+def apply_rules(valid: DataFrame, rules: DataFrame) -> DataFrame:
     """Every reading paired with every rule of a rule table, value and band.
 
     The reading is unpivoted into (metric, value) pairs plus an empty-name
     NULL sentinel, then equi-joined to the rules on the metric name.  A rule
     naming no column therefore still gets one row per reading, with NULL.
+
+    There are only a dozen metric names, so the join key also holds a part
+    number: rules are repeated for each part.  Spark broadcasts a rule table
+    whose size allows it, and a larger one still spreads over many tasks.
     """
+    part = F.pmod(F.xxhash64("server_id", "timestamp"), F.lit(RULE_JOIN_PARTS)).cast("int")
     long = valid.select(
-        "server_id", "rack_id", "timestamp",
+        "server_id", "rack_id", "timestamp", part.alias("_part"),
         F.inline(
             F.array(
                 *[
@@ -140,10 +145,8 @@ def apply_rules(valid: DataFrame, rules: DataFrame, broadcast_limit: int = MAX_B
             )
         ),
     )
-    table = _rule_table(rules)
-    if table.limit(broadcast_limit + 1).count() <= broadcast_limit:
-        table = F.broadcast(table)
-    joined = long.join(table, "_metric_key")
+    parts = F.explode(F.sequence(F.lit(0), F.lit(RULE_JOIN_PARTS - 1))).alias("_part")
+    joined = long.join(_rule_table(rules).select("*", parts), ["_metric_key", "_part"])
     return with_band(joined).select(
         "server_id", "rack_id", "timestamp", "incident_type", "metric_field", "value",
         "warning_threshold", "critical_threshold", "recovery_threshold", "unit", "band",

@@ -185,8 +185,9 @@ def peak_breach(valid: DataFrame) -> DataFrame:
 
 
 def _bounded_corr(x: str, y: str) -> Column:
-    c = F.corr(x, y)
-    return F.when(~F.isnan(c), F.greatest(F.lit(-1.0), F.least(F.lit(1.0), c)))
+    # a constant metric has no deviation to divide by
+    c = F.try_divide(F.covar_pop(x, y), F.stddev_pop(x) * F.stddev_pop(y))
+    return F.when(c.isNotNull() & ~F.isnan(c), F.greatest(F.lit(-1.0), F.least(F.lit(1.0), c)))
 
 
 def metric_correlation(valid: DataFrame) -> DataFrame:

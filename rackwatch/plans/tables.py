@@ -8,12 +8,11 @@ Parquet pruning and pushdown reach the scan.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from rackwatch.config import DEFAULT_INCIDENTS, IncidentConfig
 from rackwatch.operators import audits, incident_reports, incidents, quality, rules, series, windows
-from rackwatch.session import new_work_dir, use_utc
+from rackwatch.session import exists, new_work_dir, use_utc
 from rackwatch.sources import sinks, tables
 from rackwatch.config import METRICS, TELEMETRY_SCHEMA
 from rackwatch.sources.topic import parse_telemetry, strict_parse_columns
@@ -130,10 +129,7 @@ REJECT_SCHEMA = "partition int, offset bigint, value binary, reason string"
 
 def _read_part(spark: SparkSession, path: str, schema) -> DataFrame:
     """One side of the split; a side with no rows has no folder."""
-    try:
-        return spark.read.schema(schema).parquet(path)
-    except AnalysisException:
-        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(path) if exists(spark, path) else spark.createDataFrame([], schema)
 
 
 # -- window analytics and aggregates ----------------------------------------

@@ -50,6 +50,24 @@ def new_work_dir(spark: SparkSession, name: str) -> str:
     return f"{shared_dir(spark)}/rackwatch/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def _file_system(spark: SparkSession, path: str):
+    """Hadoop's file system for ``path``, and the path as it knows it."""
+    at = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return at.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), at
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists in whatever store holds ``path``."""
+    files, at = _file_system(spark, path)
+    return files.exists(at)
+
+
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Make a folder and those above it; one that exists stays as it is."""
+    files, at = _file_system(spark, path)
+    files.mkdirs(at)
+
+
 def written(df: DataFrame, name: str) -> DataFrame:
     """``df`` computed once, as a Parquet table in the shared folder.
 
@@ -60,7 +78,6 @@ def written(df: DataFrame, name: str) -> DataFrame:
     spark = df.sparkSession
     path = new_work_dir(spark, name)
     df.write.parquet(path)
-    jvm = spark.sparkContext._jvm
-    folder = jvm.org.apache.hadoop.fs.Path(path)
-    folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).deleteOnExit(folder)
+    files, at = _file_system(spark, path)
+    files.deleteOnExit(at)
     return spark.read.schema(df.schema).parquet(path)

@@ -108,19 +108,16 @@ def stream_table(
     name: str,
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
-    """Read a table's file(s) as a stream from the folder ``root``.
+    """Read a table of the folder ``root`` as a stream.
 
-    The file source needs a folder; ``pathGlobFilter`` picks the table's
-    files, so a landing folder that receives ``{name}*.parquet`` files
-    over time streams each new file once.
+    The table may be one file or a folder of files; each file that lands in
+    the folder later is streamed once.
     """
-    reader = (
-        spark.readStream.schema(SCHEMAS[name])
-        .option("pathGlobFilter", f"{name}*.parquet")
-    )
+    reader = spark.readStream.schema(SCHEMAS[name])
     if max_files_per_trigger is not None:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(root)
+    # the brackets make it a pattern, as Spark streams a plain path only if it is a folder
+    return reader.parquet(f"{root}/{name}.[p]arquet")
 
 
 def stream_folder(

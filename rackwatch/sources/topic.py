@@ -18,7 +18,7 @@ from rackwatch.config import KEY_COLUMNS, METRICS, TELEMETRY_COLUMNS, TELEMETRY_
 # ISO-8601 reading times: date, 'T', hours and minutes, optional seconds and
 # fraction, then 'Z', a numeric offset or nothing (read as UTC).
 ISO_TIMESTAMP_PATTERN = (
-    r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}(:\d{2}(\.\d+)?)?(Z|[+-]\d{2}:?\d{2})?$"
+    r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}(:\d{2}(\.\d+)?)?(Z|[+-]\d{2}:?\d{2})?\z"
 )
 _HAS_ZONE = r"(Z|[+-]\d{2}:?\d{2})$"
 _NUMERIC_TEXT = r"^[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?$|^[+-]?NaN$"
@@ -59,16 +59,28 @@ def parse_telemetry(feed: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     ``keep`` names message columns (``partition``, ``offset``, ...) to
     carry along in front of the telemetry columns.
     """
-    parsed = feed.select(*keep, telemetry_struct().alias("_m"))
+    parsed = feed.select(*keep, telemetry_struct().alias("_m"), value_text().alias("_text"))
     return parsed.select(
         *keep,
         parse_iso_timestamp(F.col("_m.timestamp")).alias("timestamp"),
         F.col("_m.server_id").alias("server_id"),
         F.col("_m.rack_id").alias("rack_id"),
-        *[F.col(f"_m.{m}").alias(m) for m in METRICS],
+        *[_number(m) for m in METRICS],
     )
 
 
+def _number(metric: str) -> Column:
+    """The parsed metric, unless it is the text "NaN" or "Infinity".
+
+    Spark reads these strings as numbers.  Only for such values is the
+    message looked at again.
+    """
+    value = F.col(f"_m.{metric}")
+    odd = F.isnan(value) | (F.abs(value) == float("inf"))
+    quoted = F.col("_text").rlike(rf'(?<!\\)"{metric}"\s*:\s*"')
+    return F.when(~(odd & quoted) | value.isNull(), value).alias(metric)
+
+
 _NOT_A_STRING = r"^(-?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?|true|false|\{.*|\[.*)$"
 
 
@@ -78,7 +90,7 @@ def _strict_metric(raw: Column) -> Column:
     ``raw`` is the field's text from a map parse: a number's text, a
     string's content, or a bare NaN written back as ``"NaN"``.
     """
-    text = F.translate(F.trim(raw), '"', "")
+    text = F.when(raw == '"NaN"', F.lit("NaN")).otherwise(F.trim(raw))
     return F.when(text.rlike(_NUMERIC_TEXT), text.try_cast(T.DoubleType()))
 
 
@@ -91,14 +103,16 @@ def strict_parse_columns(feed: DataFrame) -> DataFrame:
 
     The payload is tokenised once into a map of field texts, which carries
     every field's value; a variant parse of the same text tells JSON strings
-    from other types for the ID fields.  Payloads the variant parser
-    refuses (a bare NaN) fall back to the shape of the field's text.
+    from other types for the ID fields.  A bare NaN, which the variant parser
+    refuses, is read as null there.  What it refuses for another reason falls
+    back to the shape of the field's text.
     """
     text = value_text()
+    without_nan = F.regexp_replace(text, r":\s*NaN\s*(?=[,}])", ":null")
     df = feed.select(
         "*",
         F.from_json(text, T.MapType(T.StringType(), T.StringType())).alias("_obj"),
-        F.try_parse_json(text).alias("_v"),
+        F.coalesce(F.try_parse_json(text), F.try_parse_json(without_nan)).alias("_v"),
     )
 
     def raw(c: str) -> Column:

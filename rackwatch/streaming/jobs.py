@@ -17,6 +17,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from rackwatch.config import DEFAULT_INCIDENTS, IncidentConfig
 from rackwatch.operators import incident_reports, quality, rules, windows
+from rackwatch.session import exists
 from rackwatch.sources.topic import parse_telemetry
 from rackwatch.streaming.incident_stream import detect_stream
 
@@ -34,6 +35,16 @@ def _batch_folder(path: str, batch_id: int) -> str:
     return f"{path}/batch_id={batch_id}"
 
 
+def _write_once(df: DataFrame, folder: str) -> None:
+    """Write a batch's folder unless it is already complete.
+
+    A batch that is replayed after a failure keeps its first files, so
+    streams that read the folder don't see its rows twice.
+    """
+    if not exists(df.sparkSession, f"{folder}/_SUCCESS"):
+        df.write.mode("overwrite").parquet(folder)
+
+
 def land_feed(
     feed_stream: DataFrame, landed_path: str, checkpoint: str, trigger: dict | None = AVAILABLE_NOW
 ) -> StreamingQuery:
@@ -59,12 +70,9 @@ def split_valid(
     def write(batch: DataFrame, batch_id: int) -> None:
         checked = quality.with_validation(batch).persist()
         try:
-            checked.filter("is_valid").drop("is_valid", "failed_checks").write.mode("overwrite").parquet(
-                _batch_folder(valid_path, batch_id)
-            )
-            checked.filter(~F.col("is_valid")).write.mode("overwrite").parquet(
-                _batch_folder(quarantine_path, batch_id)
-            )
+            valid = checked.filter("is_valid").drop("is_valid", "failed_checks")
+            _write_once(valid, _batch_folder(valid_path, batch_id))
+            _write_once(checked.filter(~F.col("is_valid")), _batch_folder(quarantine_path, batch_id))
         finally:
             checked.unpersist()
 
@@ -131,10 +139,8 @@ def incident_query(
     def write(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         try:
-            batch.write.mode("overwrite").parquet(_batch_folder(events_path, batch_id))
-            incident_reports.notification_feed(batch).write.mode("overwrite").parquet(
-                _batch_folder(notifications_path, batch_id)
-            )
+            _write_once(batch, _batch_folder(events_path, batch_id))
+            _write_once(incident_reports.notification_feed(batch), _batch_folder(notifications_path, batch_id))
         finally:
             batch.unpersist()
 
@@ -152,17 +158,15 @@ def rows_dropped_by_watermark(*queries: StreamingQuery) -> int:
 
 
 def read_batches(spark: SparkSession, path: str, schema=None) -> DataFrame:
-    """A folder written batch by batch, without the batch id column."""
-    reader = spark.read
-    if schema is not None:
-        reader = reader.schema(schema)
-    try:
-        df = reader.parquet(path)
-    except Exception:
-        if schema is None:
-            raise
+    """A folder written batch by batch, without the batch id column.
+
+    With a ``schema``, a folder that no batch has made yet is an empty table.
+    """
+    if schema is None:
+        return spark.read.parquet(path).drop("batch_id", "batch")
+    if not exists(spark, path):
         return spark.createDataFrame([], schema)
-    return df.drop("batch_id", "batch")
+    return spark.read.schema(schema).parquet(path).drop("batch_id", "batch")
 
 
 @dataclass
