@@ -145,6 +145,12 @@ def _chunks(table: pa.Table) -> Iterator[tuple[int, int, list[str]]]:
         yield first, last, table["text"].slice(first, last - first).to_pylist()
 
 
+def _added(parts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+    """Counts by key, summed over the parts."""
+    keys, place = np.unique(np.concatenate([k for k, _ in parts]), return_inverse=True)
+    return keys, np.bincount(place, np.concatenate([n for _, n in parts]), len(keys))
+
+
 def _contents(table: pa.Table, depth: int) -> pa.Table:
     """The distinct n-grams and words of a block, with their training counts."""
     train, found = table["train"].to_numpy(), []
@@ -152,10 +158,11 @@ def _contents(table: pa.Table, depth: int) -> pa.Table:
         for keys, owner in (byte_grams(texts, depth), tokens_of(texts)):
             keys, place = np.unique(keys, return_inverse=True)
             found.append((keys, np.bincount(place, train[first:last][owner], len(keys))))
-    keys, place = np.unique(np.concatenate([k for k, _ in found]), return_inverse=True)
-    n = np.bincount(place, np.concatenate([n for _, n in found]), len(keys)).astype(np.int64)
+        if len(found) > 16:  # so that no more than a few chunks wait at a time
+            found = [_added(found)]
+    keys, n = _added(found)
     block = np.full(len(keys), table["block"][0].as_py(), np.int32)
-    return pa.table({"block": block, "key": keys.view(np.int64), "n": n})
+    return pa.table({"block": block, "key": keys.view(np.int64), "n": n.astype(np.int64)})
 
 
 def score(docs: DataFrame, train: Column, id_col: str = "doc_id", text_col: str = "text", depth: int = DEPTH) -> DataFrame:
