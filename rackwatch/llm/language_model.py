@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from rackwatch.llm.hashing import batches, word_hashes
 from rackwatch.session import written
 
-DEPTH = 5  # bytes of context
+DEPTH = 5  # bytes of context; an n-gram and a text's number in its chunk then fit 64 bits
 BLOCK_BYTES = 32 << 20  # text in a block
 GROUPS = 512  # tasks' worth of contexts, by their last two bytes
 EDGE = 0xFF  # never in UTF-8: ends each text and stands before it
@@ -140,8 +140,11 @@ def tokens_of(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _chunks(table: pa.Table) -> Iterator[tuple[int, int, list[str]]]:
-    """The table's texts, a quarter of a million bytes at a time."""
-    for first, last in batches(pa.compute.binary_length(table["text"]).to_numpy(), 1 << 18):
+    """The table's texts, at most a quarter of a million bytes or 65,536 texts at a time.
+
+    A longer text is a chunk of its own or ends one.
+    """
+    for first, last in batches(pa.compute.binary_length(table["text"]).to_numpy() + 4, 1 << 18):
         yield first, last, table["text"].slice(first, last - first).to_pylist()
 
 
@@ -153,18 +156,32 @@ def _added(parts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.n
 
 def _contents(table: pa.Table, depth: int) -> pa.Table:
     """The distinct n-grams and words of a block, with their training counts."""
-    train, found = table["train"].to_numpy(), []
+    train, found, waiting = table["train"].to_numpy(), [], 0
     for first, last, texts in _chunks(table):
         for keys, owner in (byte_grams(texts, depth), tokens_of(texts)):
-            keys, place = np.unique(keys, return_inverse=True)
-            found.append((keys, np.bincount(place, train[first:last][owner], len(keys))))
-        if len(found) > 16:  # so that no more than a few chunks wait at a time
-            found = [_added(found)]
+            learned = train[first:last][owner]
+            for part, weight in ((keys[learned], 1), (keys[~learned], 0)):
+                part, n = np.unique(part, return_counts=True)
+                found.append((part, n * weight))
+                waiting += len(part)
+        if waiting > max(1 << 20, len(found[0][0])):  # as many as are merged already
+            found, waiting = [_added(found)], 0
     keys, n = _added(found)
     block = np.full(len(keys), table["block"][0].as_py(), np.int32)
     return pa.table({"block": block, "key": keys.view(np.int64), "n": n.astype(np.int64)})
 
 
+def _sums(known: np.ndarray, values: np.ndarray, keys: np.ndarray, owner: np.ndarray, n: int) -> np.ndarray:
+    """Each text's sum of the values of its n-grams.
+
+    They are looked up in ascending order, which keeps the search in the
+    processor's cache.
+    """
+    ordered = np.sort((keys << np.uint64(16)) | owner.astype(np.uint64))
+    found = values[np.searchsorted(known, ordered >> np.uint64(16))]
+    return np.bincount((ordered & np.uint64(0xFFFF)).astype(np.int64), found, n)
+
+
 def score(docs: DataFrame, train: Column, id_col: str = "doc_id", text_col: str = "text", depth: int = DEPTH) -> DataFrame:
     """Score every text with a model of the texts where ``train`` holds.
 
@@ -233,7 +250,7 @@ def score(docs: DataFrame, train: Column, id_col: str = "doc_id", text_col: str
         for first, last, texts in _chunks(left):
             n = last - first
             keys, owner = byte_grams(texts, depth)
-            total, n_bytes = np.bincount(owner, values[np.searchsorted(known, keys)], n), np.bincount(owner, minlength=n)
+            total, n_bytes = _sums(known, values, keys, owner, n), np.bincount(owner, minlength=n)
             keys, owner = tokens_of(texts)
             count = values[np.searchsorted(known, keys)]
             base = np.bincount(owner, np.log10((count + 1) / (tokens + distinct + 1)), n)
