@@ -6,9 +6,14 @@ key; each is one aggregation with map-side partial aggregation.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Iterable
+from dataclasses import replace
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from rackwatch.config import DEFAULT_INCIDENTS, IncidentConfig
 from rackwatch.functions.formats import parse_utc_text
 from rackwatch.operators.incidents import (
     CLOSED,
@@ -19,7 +24,9 @@ from rackwatch.operators.incidents import (
     OPENED,
     RECOVERY_STARTED,
     TIMEOUT_RACK,
+    frames_from_counts,
 )
+from rackwatch.session import written
 
 
 def incident_state(phased: DataFrame, annotated_events: DataFrame) -> DataFrame:
@@ -104,6 +111,94 @@ def incident_durations(events: DataFrame) -> DataFrame:
     )
 
 
+def rack_outages(events: DataFrame, latest: Column) -> DataFrame:
+    """Incidents of one rack that overlap in time, as one outage each.
+
+    Only groups with two or more servers count.  An incident that never closed
+    lasts to the next one of its server and type, or to ``latest``.  A rack's
+    incidents are handled day by day; each day takes over how far the earlier
+    ones reach, so no task orders a rack's whole history.
+    """
+    racks = events.where(F.col("event_type") == OPENED).groupBy("incident_id").agg(F.min("rack_id").alias("rack_id"))
+    following = F.lead("opened_at").over(Window.partitionBy("server_id", "incident_type").orderBy("opened_at"))
+    spans = written(
+        incident_durations(events)
+        .join(racks, "incident_id")
+        .withColumn("following", following)
+        .select(
+            "rack_id",
+            "server_id",
+            "incident_type",
+            "peak_severity",
+            F.col("opened_at").alias("started"),
+            F.coalesce("closed_at", "following", latest).alias("ended"),
+            F.floor(F.unix_seconds("opened_at") / 86400).alias("day"),
+        ),
+        "incident-spans",
+    )
+    day = ["rack_id", "day"]
+    earlier_days = Window.partitionBy("rack_id").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+
+    def carried(rows: DataFrame, column: str) -> DataFrame:
+        """The column's maximum over the rack's earlier days, as ``earlier``."""
+        totals = rows.groupBy(*day).agg(F.max(column).alias("top"))
+        return totals.select(*day, F.max("top").over(earlier_days).alias("earlier"))
+
+    before = Window.partitionBy(*day).orderBy("started", "ended").rowsBetween(Window.unboundedPreceding, -1)
+    reached = F.greatest("earlier", F.max("ended").over(before))
+    marked = (
+        spans.join(carried(spans, "ended"), day)
+        .withColumn("reached", reached)
+        .withColumn("opens", F.when(F.col("reached").isNull() | (F.col("started") > F.col("reached")), F.col("started")))
+        .drop("earlier")
+    )
+    until = Window.partitionBy(*day).orderBy("started")  # rows of the same start included
+    grouped = marked.join(carried(marked, "opens"), day).withColumn(
+        "outage", F.greatest("earlier", F.max("opens").over(until))
+    )
+    return (
+        grouped.groupBy("rack_id", F.col("outage").alias("started"))
+        .agg(
+            F.max("ended").alias("ended"),
+            F.count_distinct("server_id").alias("servers"),
+            F.count("*").alias("incidents"),
+            F.count_if(F.col("peak_severity") == CRITICAL).alias("critical_incidents"),
+            F.sort_array(F.collect_set("incident_type")).alias("incident_types"),
+        )
+        .where("servers >= 2")
+    )
+
+
+def alert_tuning(
+    counted: DataFrame, latest: Column, settings: Iterable[int] = range(1, 6), config: IncidentConfig = DEFAULT_INCIDENTS
+) -> DataFrame:
+    """What each number of confirmations would have raised, per incident type.
+
+    ``counted`` holds rule values with their confirmation counters, which all
+    settings share.  Types and settings without any event have zeros.
+    """
+
+    def raised(n: int) -> DataFrame:
+        own = replace(config, critical_confirmations=n, warning_confirmations=n, recovery_confirmations=n)
+        _, events = frames_from_counts(counted, own, latest)
+        event, closed = F.col("event_type"), F.col("event_type") == CLOSED
+        return events.groupBy("incident_type", F.lit(n).alias("confirmations")).agg(
+            F.count_if(event == OPENED).alias("opened"),
+            F.count_if(event == ESCALATED).alias("escalated"),
+            F.count_if(closed).alias("closed"),
+            F.count_if(closed & F.col("is_timeout")).alias("timed_out"),
+            F.count_if("notification_required").alias("notifications"),
+            F.count_distinct(F.when(event == OPENED, F.col("server_id"))).alias("servers"),
+        )
+
+    settings = list(settings)
+    every = counted.sparkSession.createDataFrame(
+        [(rule.incident_type, n) for rule in config.rules for n in settings], "incident_type string, confirmations int"
+    )
+    found = reduce(DataFrame.unionByName, map(raised, settings))
+    return every.join(found, ["incident_type", "confirmations"], "left").na.fill(0)
+
+
 def rack_incident_rollup(events: DataFrame) -> DataFrame:
     """Daily counts per rack (as on the event) and incident type."""
     day = F.date_from_unix_date(

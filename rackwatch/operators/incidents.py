@@ -562,9 +562,19 @@ def detection_frames(
     if not banded.isStreaming:
         shared_dir(banded.sparkSession)
         counted = counted.checkpoint(eager=True)
+    return frames_from_counts(counted, config, as_of)
+
+
+def frames_from_counts(
+    counted: DataFrame, config: IncidentConfig = DEFAULT_INCIDENTS, as_of: Column | None = None
+) -> tuple[DataFrame, DataFrame]:
+    """(phased rows, annotated events) for rows with confirmation counters.
+
+    The counters don't depend on ``config``, so several settings can share them.
+    """
     phased = incident_phases(counted, config)
     raw_events = event_rows(phased, config, as_of)
-    if not banded.isStreaming:
+    if not counted.isStreaming:
         # phase changes are few; both branches of the event carries read one copy
         raw_events = raw_events.checkpoint(eager=True)
     events = annotate_events(raw_events, config)

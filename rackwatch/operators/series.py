@@ -122,6 +122,34 @@ def sample_gaps(valid: DataFrame, gap_minutes: float = 30.0, chunk_seconds: int
     )
 
 
+def disk_forecast(valid: DataFrame, critical: float = 95.0) -> DataFrame:
+    """When each server's disk trend reaches the critical level.
+
+    The trend is the least-squares line of disk use over time; servers with
+    one reading time have none.  ``days_to_critical`` counts from the server's
+    latest reading: 0 if the trend is there already, NULL if it doesn't rise.
+    """
+    day = F.unix_micros("timestamp") / 86_400_000_000
+    trend = valid.groupBy("server_id").agg(
+        F.count("*").alias("readings"),
+        F.regr_slope("disk_utilization", day).alias("slope"),
+        F.avg("disk_utilization").alias("middle"),
+        (F.max(day) - F.avg(day)).alias("days"),
+        (F.min("timestamp") < F.max("timestamp")).alias("has_trend"),
+    )
+    slope, level = F.col("slope_per_day"), F.col("level")
+    return (
+        trend.where("has_trend")
+        .select(
+            "server_id",
+            "readings",
+            F.when(F.abs("slope") < 0.0001, 0.0).otherwise(F.col("slope")).alias("slope_per_day"),
+            (F.col("middle") + F.col("slope") * F.col("days")).alias("level"),
+        )
+        .withColumn("days_to_critical", F.when(level >= critical, 0.0).when(slope > 0, (critical - level) / slope))
+    )
+
+
 def duplicate_samples(valid: DataFrame) -> DataFrame:
     """(server_id, timestamp) pairs held by two or more rows, and whether the
     copies are equal in all 13 columns."""

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from rackwatch.config import DEFAULT_INCIDENTS, IncidentConfig
 from rackwatch.operators import audits, incident_reports, incidents, quality, rules, series, windows
-from rackwatch.session import exists, new_work_dir, use_utc
+from rackwatch.session import exists, new_work_dir, use_utc, written
 from rackwatch.sources import sinks, tables
 from rackwatch.config import METRICS, TELEMETRY_SCHEMA
 from rackwatch.sources.topic import parse_telemetry, strict_parse_columns
@@ -180,6 +180,13 @@ def smooth_metric_report(spark: SparkSession, root: str) -> DataFrame:
     return series.smooth_metric(valid(spark, root))
 
 
+def disk_forecast_report(spark: SparkSession, root: str) -> DataFrame:
+    """Disk trends over the landed readings and the topic's together."""
+    columns = TELEMETRY_SCHEMA.fieldNames()
+    both = valid(spark, root).select(*columns).unionByName(audits.valid_messages(feed(spark, root)).select(*columns))
+    return series.disk_forecast(both)
+
+
 def sample_gaps_report(spark: SparkSession, root: str) -> DataFrame:
     return series.sample_gaps(valid(spark, root))
 
@@ -311,6 +318,19 @@ def incident_durations_report(spark: SparkSession, root: str) -> DataFrame:
     return incident_reports.incident_durations(incident_events(spark, root))
 
 
+def rack_outages_report(spark: SparkSession, root: str) -> DataFrame:
+    """Incidents of several servers that overlap in time on one rack."""
+    v, _, events = _standard_detection(spark, root)
+    return incident_reports.rack_outages(incidents.project_events(events), incidents.latest_timestamp(v))
+
+
+def alert_tuning_report(spark: SparkSession, root: str) -> DataFrame:
+    """Incidents and notifications under one to five confirmations."""
+    v = valid(spark, root)
+    counted = written(incidents.confirmation_counts(rules.with_band(rules.rule_values(v))), "confirmation-counts")
+    return incident_reports.alert_tuning(counted, incidents.latest_timestamp(v))
+
+
 def rack_incident_rollup_report(spark: SparkSession, root: str) -> DataFrame:
     return incident_reports.rack_incident_rollup(incident_events(spark, root))
 

@@ -79,6 +79,40 @@ def split_valid(
     return _writer(telemetry_stream, checkpoint, trigger).foreachBatch(write).start()
 
 
+def split_late(
+    valid_stream: DataFrame,
+    kept_path: str,
+    late_path: str,
+    newest_path: str,
+    checkpoint: str,
+    delay_minutes: int = 10,
+    trigger: dict | None = AVAILABLE_NOW,
+) -> StreamingQuery:
+    """Write readings that come in time to one table, late ones to another.
+
+    A reading is late when its own time is before the watermark: the latest
+    reading time of earlier batches minus ``delay_minutes``.  Spark's own
+    watermark drops a window by its end, which keeps part of a late reading's
+    windows.  ``newest_path`` holds the latest reading time after each batch.
+    """
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        spark, time = batch.sparkSession, F.unix_micros("timestamp")
+        before = _batch_folder(newest_path, batch_id - 1)
+        newest = spark.read.schema("newest long").parquet(before).first()["newest"] if batch_id else None
+        late = F.coalesce(time < F.lit(newest).cast("long") - delay_minutes * 60_000_000, F.lit(False))
+        batch = batch.persist()
+        try:
+            _write_once(batch.where(~late), _batch_folder(kept_path, batch_id))
+            _write_once(batch.where(late), _batch_folder(late_path, batch_id))
+            latest = batch.agg(F.greatest(F.max(time), F.lit(newest).cast("long")).alias("newest"))
+            _write_once(latest, _batch_folder(newest_path, batch_id))
+        finally:
+            batch.unpersist()
+
+    return _writer(valid_stream, checkpoint, trigger).foreachBatch(write).start()
+
+
 def analytics_query(
     valid_stream: DataFrame,
     name: str,
@@ -147,16 +181,6 @@ def incident_query(
     return _writer(events, checkpoint, trigger).foreachBatch(write).start()
 
 
-def rows_dropped_by_watermark(*queries: StreamingQuery) -> int:
-    """Rows the stateful operators of finished queries dropped as late."""
-    total = 0
-    for q in queries:
-        for progress in q.recentProgress:
-            for op in progress.get("stateOperators", []):
-                total += int(op.get("numRowsDroppedByWatermark", 0))
-    return total
-
-
 def read_batches(spark: SparkSession, path: str, schema=None) -> DataFrame:
     """A folder written batch by batch, without the batch id column.
 
