@@ -8,8 +8,9 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from rackwatch.config import METRICS, TELEMETRY_SCHEMA
-from rackwatch.operators import incident_reports, series
+from rackwatch.operators import audits, incident_reports, series, windows
 from rackwatch.operators.incidents import EVENT_COLUMNS
+from rackwatch.plans import streams
 from rackwatch.plans import tables as plans
 from rackwatch.session import make_folder, new_work_dir
 from rackwatch.sources import tables
@@ -45,6 +46,14 @@ def test_readings_before_the_watermark_are_set_apart(spark):
     assert minutes_of("kept") == [0, 20, 21, 30, 31, 60]
 
 
+def test_topic_read_at_once_gives_the_table_analytics(spark, data_dir):
+    root = f"{data_dir}/sf0.001"
+    streamed = streams.feed_window_analytics_job(spark, root)
+    table = windows.analytics_long(audits.valid_messages(plans.feed(spark, root))).select(*streamed.columns)
+    assert streamed.count() == table.count() > 0
+    assert streamed.exceptAll(table).count() == 0
+
+
 def _events(spark, incidents):
     """Opening and closing events of (server, rack, opened, closed or None, severity)."""
     rows = []
