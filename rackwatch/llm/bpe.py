@@ -22,6 +22,7 @@ from pyspark.sql import types as T
 
 # Unicode white space, as the vocabularies' split patterns understand it.
 WHITE = "\t\n\x0b\x0c\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
+SEPARATORS = "\x1c\x1d\x1e\x1f"  # white space to str.split alone
 UNIT = re.compile(f"[{WHITE}]*[^{WHITE}]+|[{WHITE}]+")  # no split pattern joins what these separate
 # The split pattern that byte-level vocabularies use unless the file names one.
 BYTE_LEVEL = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
@@ -132,16 +133,10 @@ class BytePairs:
         return [flat[a:b] for a, b in zip([0, *ends], ends)]
 
     def _learn(self, units: list[str]) -> None:
-        """Encode units of text that are not yet known."""
-        split = []
-        for unit in units:
-            text = unicodedata.normalize("NFC", unit) if self.composed else unit
-            # letters are lowered one by one, so a closing sigma stays a plain one
-            text = text.replace("Σ", "σ").lower() if self.lower else text
-            plain = text.isalpha() or (self.joined and text[0] == " " and text[1:].isalpha())
-            split.append([text] if plain else self.pattern.findall(text))
-        ids: dict[str, bytes] = {}
-        words = list({w for words in split for w in words})
+        """Encode units of text that are not yet known, and the words in them."""
+        plain = {u for u in units if u.isalpha() or (self.joined and u[0] == " " and u[1:].isalpha())}
+        mixed = {u: self.pattern.findall(u) for u in units if u not in plain}
+        words = [w for w in plain.union(*mixed.values()) if w not in self.known]
         raw = [w.encode() for w in words]
         sizes = np.array([len(w) for w in raw])
         width, largest = 2, max([2, *sizes])
@@ -150,10 +145,21 @@ class BytePairs:
             step = max(1, BLOCK // width)
             for i in range(0, len(own), step):
                 part = own[i : i + step]
-                ids.update(zip([words[k] for k in part], self._merge([raw[k] for k in part], width), strict=True))
+                self.known.update(zip([words[k] for k in part], self._merge([raw[k] for k in part], width), strict=True))
             width *= 2
-        for unit, words in zip(units, split, strict=True):
-            self.known[unit] = b"".join([ids[w] for w in words])
+        for unit, parts in mixed.items():
+            self.known[unit] = b"".join([self.known[w] for w in parts])
+
+    def _units(self, text: str) -> list[str]:
+        """The normalised text, cut at white space."""
+        if self.composed:
+            text = unicodedata.normalize("NFC", text)
+        if self.lower:
+            # letters are lowered one by one, so a closing sigma stays a plain one
+            text = text.replace("Σ", "σ").lower()
+        if self.joined or any(c in text for c in SEPARATORS):
+            return UNIT.findall(text)
+        return text.split()
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """Each text's ids as little-endian int32 bytes; NULL gives none.
@@ -164,14 +170,17 @@ class BytePairs:
         found = []
         for text in texts:
             text = text or ""
-            parts = self.special_at.split(text) if self.special_at and "<|" in text else [text]
-            found.append([u for p in parts for u in ([p] if p in self.special else UNIT.findall(p))])
+            if self.special_at and "<|" in text:
+                parts = self.special_at.split(text)
+                # no unit ends in a space, so the keys of special tokens do
+                found.append([u for p in parts for u in ([p + " "] if p in self.special else self._units(p))])
+            else:
+                found.append(self._units(text))
         if len(self.known) > REMEMBERED:
             self.known.clear()
         for token, i in self.special.items():
-            self.known[token] = np.int32(i).astype("<i4").tobytes()
-        fresh = {u for units in found for u in units} - self.known.keys()
-        self._learn(list(fresh))
+            self.known[token + " "] = np.int32(i).astype("<i4").tobytes()
+        self._learn([u for u in set().union(*found) if u not in self.known])
         return [b"".join([self.known[u] for u in units]) for units in found]
 
     def decode(self, ids: list[int]) -> str:
