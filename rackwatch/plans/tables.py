@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rackwatch.config import DEFAULT_INCIDENTS, IncidentConfig
-from rackwatch.operators import audits, incident_reports, incidents, quality, rules, series, windows
+from rackwatch.operators import audits, faults, history, incident_reports, incidents, quality, rules, series, windows
 from rackwatch.session import exists, new_work_dir, use_utc, written
 from rackwatch.sources import sinks, tables
 from rackwatch.config import METRICS, TELEMETRY_SCHEMA
@@ -187,6 +187,19 @@ def disk_forecast_report(spark: SparkSession, root: str) -> DataFrame:
     return series.disk_forecast(both)
 
 
+def hardware_faults_report(spark: SparkSession, root: str) -> DataFrame:
+    """The topic's readings against load lines learned from the landed ones."""
+    return faults.hardware_faults(audits.valid_messages(feed(spark, root)), faults.learn_load_lines(valid(spark, root)))
+
+
+def telemetry_history_table(spark: SparkSession, root: str, output_path: str | None = None) -> DataFrame:
+    """Landed readings and the topic's, merged into one history table by day."""
+    path = output_path or f"{new_work_dir(spark, 'telemetry-history')}/readings"
+    for readings in (valid(spark, root), audits.valid_messages(feed(spark, root))):
+        history.merge_readings(readings, path)
+    return history.read_history(spark, path)
+
+
 def sample_gaps_report(spark: SparkSession, root: str) -> DataFrame:
     return series.sample_gaps(valid(spark, root))
 
