@@ -18,6 +18,7 @@ from pyspark.sql import types as T
 from pyspark.sql.window import Window
 
 from rackwatch.config import TELEMETRY_COLUMNS
+from rackwatch.session import written
 
 CHUNK_SECONDS = 3600
 
@@ -214,7 +215,8 @@ def smooth_metric(
         "timestamp",
         F.col(metric).alias("value"),
     )
-    local = df.groupBy("server_id", "chunk").applyInPandas(_chunk_local_smoothing(weight), _SMOOTH_SCHEMA)
+    smoothed = df.groupBy("server_id", "chunk").applyInPandas(_chunk_local_smoothing(weight), _SMOOTH_SCHEMA)
+    local = written(smoothed, "smoothed-chunks")
     summary = local.groupBy("server_id", "chunk").agg(
         F.max("k").alias("n"),
         F.max_by("local", "k").alias("end_local"),

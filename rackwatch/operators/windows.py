@@ -156,32 +156,21 @@ def fleet_census_approx(valid: DataFrame, rsd: float = 0.01) -> DataFrame:
     )
 
 
-def metrics_long(valid: DataFrame, *ids: str) -> DataFrame:
-    """Ten rows per reading: (ids..., metric, value)."""
-    return valid.select(*ids, *METRICS).unpivot(list(ids), list(METRICS), "metric", "value")
-
-
 def peak_breach(valid: DataFrame) -> DataFrame:
     """Peak of each metric per server, its earliest time and whether critical."""
-    long = metrics_long(valid, "server_id", "timestamp")
-    best = long.groupBy("server_id", "metric").agg(
-        F.max(
-            F.struct(
-                F.col("value").alias("v"),
-                (-F.unix_micros(F.col("timestamp"))).alias("t"),
-            )
-        ).alias("best")
-    )
-    warn_high = F.lit(None).cast("double")
-    for m, (_, _, w) in OPERATING_RANGES.items():
-        warn_high = F.when(F.col("metric") == m, F.lit(w)).otherwise(warn_high)
-    return best.select(
-        "server_id",
-        "metric",
-        F.col("best.v").alias("peak"),
-        F.timestamp_micros(-F.col("best.t")).alias("peak_at"),
-        (F.col("best.v") > warn_high).alias("critical"),
-    )
+    earliest = (-F.unix_micros("timestamp")).alias("t")
+    best = valid.groupBy("server_id").agg(*[F.max(F.struct(F.col(m).alias("v"), earliest)).alias(m) for m in METRICS])
+    critical_from = {m: limit for m, (_, _, limit) in OPERATING_RANGES.items()}
+    rows = [
+        F.struct(
+            F.lit(m).alias("metric"),
+            F.col(f"{m}.v").alias("peak"),
+            F.timestamp_micros(-F.col(f"{m}.t")).alias("peak_at"),
+            (F.col(f"{m}.v") > F.lit(critical_from.get(m)).cast("double")).alias("critical"),
+        )
+        for m in METRICS
+    ]
+    return best.select("server_id", F.inline(F.array(*rows)))
 
 
 def _bounded_corr(x: str, y: str) -> Column:
