@@ -332,3 +332,23 @@ def test_page_text(spark):
         3: "Only this page says so", 4: "", 5: "", None: "plain & simple", 6: "",
     }
     assert html_text.extract(pages.where("false")).count() == 0
+
+
+def test_page_text_of_large_sites(spark, monkeypatch):
+    # made-up pages: a notice on 3 of 40 pages, one on 2 pages, a menu on all, and a page published many times
+    rnd = random.Random(9)
+    menu, notice, rare, copy = (sentence(rnd, 12) for _ in range(4))
+    rows = []
+    for i in range(40):
+        extra = notice if i in (3, 17, 31) else rare if i in (5, 22) else sentence(rnd, 9)
+        quote = f"<article>{notice} {i}</article>" if i % 10 == 0 else ""
+        rows.append((i, f"http://big.example/{i}", f"<div>{menu}</div>{quote}<div>{extra}</div><p>{sentence(rnd, 20)}"))
+    rows += [(i, f"http://big.example/{i}", f"<p class=c{i}>{copy}") for i in range(40, 60)]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+    whole = {r["page_id"]: r["text"] for r in html_text.extract(pages).collect()}
+    monkeypatch.setattr(html_text, "TOGETHER", 4)
+    parts = {r["page_id"]: r["text"] for r in html_text.extract(pages).collect()}
+    assert parts == whole
+    assert not any(menu in text for text in parts.values())
+    assert [i for i, text in parts.items() if notice in text] == [i for i in parts if i in (0, 10, 20, 30)]
+    assert all(rare in parts[i] for i in (5, 22)) and all(parts[i] == copy for i in range(40, 60))
