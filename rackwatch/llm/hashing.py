@@ -32,14 +32,15 @@ def batches(lengths: Iterable[int], size: int = 1 << 20) -> Iterator[tuple[int,
         yield first, last
 
 
-def word_hashes(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
+def word_hashes(texts: list[str | None], fold: bool = True) -> tuple[np.ndarray, np.ndarray]:
     """One hash per word, in order, and the index of the word's text.
 
-    Words are runs without ASCII white space, with A-Z in lower case.  A word's
-    hash is a polynomial in its bytes, so it doesn't depend on its place.
+    Words are runs without ASCII white space, with A-Z in lower case if they
+    are to ``fold``.  A word's hash is a polynomial in its bytes, so it doesn't depend on its place.
     """
     parts = [(text or "").encode("utf-8", "replace") for text in texts]
-    raw = np.frombuffer(b"\n".join(parts).lower() + b"\n", np.uint8)
+    joined = b"\n".join(parts) + b"\n"
+    raw = np.frombuffer(joined.lower() if fold else joined, np.uint8)
     space = SPACE[raw]
     edges = np.flatnonzero(space[1:] != space[:-1]) + 1
     if not space[0]:

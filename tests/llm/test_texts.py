@@ -313,6 +313,45 @@ def test_repeated_runs_of_short_lines(spark):
     assert found == {1: rows[0][1], 2: rows[1][1], 3: "tail", 4: "between"}
 
 
+def test_repeated_passages_inside_lines(spark):
+    # made-up texts; the passage starts and ends inside lines, and document 1 has only 40 words of it
+    rnd = random.Random(7)
+    words = sentence(rnd, 59).split()
+    passage, broken = " ".join(words), "\n".join([" ".join(words[:20]), "", " ".join(words[20:])])
+    rows = [
+        (1, f"begins {' '.join(words[:40])} ends"),
+        (2, f"one two {passage} three"),
+        (3, f"four\nfive  six {passage} seven eight\nnine"),
+        (4, f"ten {broken} eleven"),
+        (5, f"twelve {' '.join(words[:50])} thirteen"),
+        (6, f"fourteen {' '.join(words[:49])} fifteen"),
+        (7, "again and " * 100),
+    ]
+    found = line_dedup.drop_repeats(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert {r["doc_id"]: r["text"] for r in found.collect()} == {
+        1: rows[0][1], 2: rows[1][1], 3: "four\nfive  six seven eight\nnine", 4: "ten\neleven", 5: "twelve thirteen",
+        6: rows[5][1], 7: " ".join(["again and"] * 25),
+    }
+
+
+def test_repeated_passages_word_by_word(spark):
+    # made-up texts from a few snippets, so that passages overlap in many ways
+    rnd = random.Random(3)
+    snippets = [sentence(rnd, rnd.randint(3, 30)) for _ in range(12)]
+    rows = [(i, " ".join(rnd.choices(snippets, k=rnd.randint(1, 14)))) for i in range(60)]
+    seen, expected = {}, {}
+    for i, text in rows:
+        words = text.split()
+        gone = set()
+        for at in range(len(words) - 19):
+            first = seen.setdefault(tuple(words[at : at + 20]), (i, at))
+            if first[0] != i or at - first[1] >= 20:
+                gone.update(range(at, at + 20))
+        expected[i] = " ".join(w for k, w in enumerate(words) if k not in gone)
+    found = line_dedup.drop_repeats(spark.createDataFrame(rows, "doc_id long, text string"), min_words=20)
+    assert {r["doc_id"]: r["text"] for r in found.collect()} == expected
+
+
 def test_page_text(spark):
     # made-up pages of one site; the fourth has no article element
     menu = "<div>All our sections news sport weather travel food</div>"
