@@ -62,20 +62,20 @@ class Model:
 
 
 def fit(labelled: DataFrame, text_col: str = "text", label_col: str = "lang") -> Model:
-    """Learn from at most ``SAMPLE`` texts of each label, chosen by hash.
+    """Learn from at most ``SAMPLE`` distinct texts of each label, chosen by hash.
 
     Rows without a text or a label, and texts without letters, teach nothing.
     With no rows left the model answers ``und`` to everything.
     """
     rows = labelled.select(F.col(text_col).alias("text"), F.col(label_col).alias("label"))
     rows = rows.where(F.col("text").rlike(r"\p{L}") & F.col("label").isNotNull())
-    counts = {r["label"]: r["count"] for r in rows.groupBy("label").count().collect()}
+    counts = {r["label"]: r["texts"] for r in rows.groupBy("label").agg(F.count_distinct(F.xxhash64("text")).alias("texts")).collect()}
     if not counts:
         return Model([], [], [], np.zeros(0))
     # twice the share that gives SAMPLE texts, so chance leaves enough; the surplus is cut below
     share = F.create_map(*[F.lit(x) for label, n in counts.items() for x in (label, min(1.0, 2 * SAMPLE / n))])
     draw = F.pmod(F.xxhash64("text"), F.lit(1 << 20)) / F.lit(1 << 20)
-    drawn = rows.where(draw < F.element_at(share, F.col("label"))).withColumn("draw", F.xxhash64("text", F.lit(1)))
+    drawn = rows.where(draw < F.element_at(share, F.col("label"))).distinct().withColumn("draw", F.xxhash64("text", F.lit(1)))
     groups: dict[str, list[str]] = {}
     for row in sorted(drawn.collect(), key=lambda r: (r["label"], r["draw"])):
         own = groups.setdefault(row["label"], [])

@@ -288,6 +288,15 @@ def test_language_id(spark, docs, nothing):
     assert language_id.identify(docs, none).where("lang_pred <> 'und'").count() == 0
 
 
+def test_language_sample_has_distinct_texts(spark, monkeypatch):
+    rnd = random.Random(2)
+    made = [(sentence(rnd, 5), lang) for lang in ("aa", "bb") for _ in range(30)]
+    learned, grams = [], language_id.grams
+    monkeypatch.setattr(language_id, "grams", lambda text: learned.append(text) or grams(text))
+    language_id.fit(spark.createDataFrame(made * 50, "text string, lang string"))
+    assert sorted(learned) == sorted(text for text, _ in made)
+
+
 def test_repeated_passages(spark, docs, nothing, texts):
     rows = {r["doc_id"]: r for r in line_dedup.drop_repeats(docs).collect() if r["doc_id"] is not None}
     assert len(rows) == len(texts)
