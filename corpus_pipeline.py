@@ -21,8 +21,14 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, folder: str) -> Da
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents in which no language can be told."""
-    found = language_id.identify(docs.select(F.struct("*").alias("row"), "text"), language_id.fit(docs))
+    """Drop documents in which no language can be told.
+
+    Without any labels to learn from, these are the ones without letters.
+    """
+    model = language_id.fit(docs)
+    if not model.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    found = language_id.identify(docs.select(F.struct("*").alias("row"), "text"), model)
     return found.where(F.col("lang_pred") != language_id.UNKNOWN).select("row.*")
 
 

@@ -30,3 +30,8 @@ def test_stages(spark):
     assert {p["doc_id"] for p in pieces} == set(left[3])
     for _, stage in corpus_pipeline.STAGES:
         assert stage(spark, docs.where("false"), "").count() == 0
+
+
+def test_documents_without_labels_stay(spark):
+    docs = spark.createDataFrame([(1, "some words", None), (2, "12 34", None), (3, None, None)], "doc_id long, text string, lang string")
+    assert [r["doc_id"] for r in corpus_pipeline.keep_known_languages(spark, docs, "").collect()] == [1]
