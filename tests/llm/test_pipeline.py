@@ -35,3 +35,10 @@ def test_stages(spark):
 def test_documents_without_labels_stay(spark):
     docs = spark.createDataFrame([(1, "some words", None), (2, "12 34", None), (3, None, None)], "doc_id long, text string, lang string")
     assert [r["doc_id"] for r in corpus_pipeline.keep_known_languages(spark, docs, "").collect()] == [1]
+
+
+def test_documents_without_an_id_stay(spark):
+    rows = [(None, "one text without an id"), (None, "another text, without one too"), (None, "one text without an id"), (1, "a text"), (1, "a text")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    left = corpus_pipeline.keep_one_of_each_group(spark, docs, "").collect()
+    assert sorted(r["text"] for r in left) == ["a text", "another text, without one too", "one text without an id"]
