@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from rackwatch.llm import (
     bpe,
+    exact_copies,
     fingerprints,
     html_text,
     jaccard_join,
@@ -23,7 +24,10 @@ from rackwatch.llm import (
     packing,
     quality,
     shards,
+    source_terms,
+    spelling,
 )
+from rackwatch.session import written
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -146,3 +150,25 @@ def repeated_lines_report(spark: SparkSession, folder: str) -> DataFrame:
 def page_text_report(spark: SparkSession, folder: str) -> DataFrame:
     """The main text of every web page."""
     return html_text.extract(_table(spark, folder, "pages")).withColumn("n_chars", F.length("text").cast("long"))
+
+
+def exact_copies_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document with the one that stays of its equal texts, white space aside."""
+    digest = F.sha2(exact_copies.plain(F.col("text")), 256).alias("text_sha256")
+    docs = _table(spark, folder, "documents").select("doc_id", "text", digest)
+    return exact_copies.copies(docs).select("doc_id", "keep_id", "group_size", "kept", "text_sha256")
+
+
+def source_divergence_report(spark: SparkSession, folder: str) -> DataFrame:
+    """How far the sources of each language differ in vocabulary, and by which terms."""
+    return source_terms.divergence(_table(spark, folder, "documents"))
+
+
+def spelling_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Words of five letters or more with the spelling they are likely a variant of.
+
+    One in 97 of the words of each document loses a letter first, so that the
+    corpus has slips to find.
+    """
+    counts = spelling.word_counts(_table(spark, folder, "documents"), "doc_id", "text", slips=97)
+    return spelling.variants(written(counts.where("n >= 3 AND length(word) >= 5"), "words"))
