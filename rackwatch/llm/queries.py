@@ -25,9 +25,7 @@ from rackwatch.llm import (
     quality,
     shards,
     source_terms,
-    spelling,
 )
-from rackwatch.session import written
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -162,13 +160,3 @@ def exact_copies_report(spark: SparkSession, folder: str) -> DataFrame:
 def source_divergence_report(spark: SparkSession, folder: str) -> DataFrame:
     """How far the sources of each language differ in vocabulary, and by which terms."""
     return source_terms.divergence(_table(spark, folder, "documents"))
-
-
-def spelling_report(spark: SparkSession, folder: str) -> DataFrame:
-    """Words of five letters or more with the spelling they are likely a variant of.
-
-    One in 97 of the words of each document loses a letter first, so that the
-    corpus has slips to find.
-    """
-    counts = spelling.word_counts(_table(spark, folder, "documents"), "doc_id", "text", slips=97)
-    return spelling.variants(written(counts.where("n >= 3 AND length(word) >= 5"), "words"))

@@ -14,8 +14,7 @@ are merged, and their pairs verified letter by letter.
 from __future__ import annotations
 
 import re
-import zlib
-from collections import Counter, defaultdict
+from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
@@ -32,35 +31,25 @@ HELD = 500_000  # words that a task counts before it hands them on
 PAIRS = 1 << 18  # pairs verified at once
 
 
-def word_counts(docs: DataFrame, id_col: str, text_col: str, slips: int | None = None) -> DataFrame:
-    """``word`` and ``n`` for every run of Latin letters, with A-Z in lower case.
-
-    With ``slips``, every run whose crc32 with its document's id divides by
-    that number loses one letter, the same in all of that document.
-    """
+def word_counts(docs: DataFrame, text_col: str = "text") -> DataFrame:
+    """``word`` and ``n`` for every run of Latin letters, with A-Z in lower case; NULL has none."""
 
     def read(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts: dict[str, int] = defaultdict(int)
+        counts: Counter[str] = Counter()
         for batch in parts:
-            for at, text in zip(batch["id"].to_pylist(), batch["text"], strict=True):
-                found = Counter(RUN.findall(text.as_buffer().to_pybytes().lower().decode()))  # of bytes, only A-Z change
-                start = zlib.crc32(f"{at}:".encode())
-                for run, n in found.items():
-                    if slips and (drawn := zlib.crc32(run.encode(), start)) % slips == 0:
-                        cut = drawn % len(run)
-                        run = run[:cut] + run[cut + 1 :]
-                    counts[run] += n
+            for text in batch["text"]:
+                counts.update(RUN.findall(text.as_buffer().to_pybytes().lower().decode()))  # of bytes, only A-Z change
                 if len(counts) >= HELD:
                     yield _counted(counts)
                     counts.clear()
         yield _counted(counts)
 
-    texts = docs.select(F.col(id_col).cast("string").alias("id"), F.col(text_col).alias("text")).where("text <> ''")
+    texts = docs.select(F.col(f"`{text_col}`").alias("text")).where("text <> ''")
     return texts.mapInArrow(read, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
 
-def _counted(counts: dict[str, int]) -> pa.RecordBatch:
-    return pa.RecordBatch.from_arrays([pa.array(counts.keys(), pa.string()), pa.array(counts.values(), pa.int64())], ["word", "n"])
+def _counted(counts: Counter[str]) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([pa.array(list(counts), pa.string()), pa.array(list(counts.values()), pa.int64())], ["word", "n"])
 
 
 def letters(words: list[str]) -> np.ndarray:
