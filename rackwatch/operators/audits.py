@@ -131,10 +131,14 @@ def feed_lag(feed: DataFrame, late_seconds: float = 600.0) -> DataFrame:
 
 def valid_messages(feed: DataFrame) -> DataFrame:
     """Parsed messages passing the key and bounds checks, with their arrival
-    order columns ``arrival_time``, ``partition`` and ``offset``."""
+    order columns ``arrival_time``, ``partition`` and ``offset``.
+
+    The parsed row passes through a one-element array, which keeps Spark from
+    moving the checks below the parse and parsing once for each of them.
+    """
     messages = feed.withColumnRenamed("timestamp", "arrival_time")
     parsed = parse_telemetry(messages, keep=("partition", "offset", "arrival_time"))
-    return parsed.filter(checks.is_valid())
+    return parsed.select(F.inline(F.array(F.struct("*")))).filter(checks.is_valid())
 
 
 def watermark_late_data(feed: DataFrame, delay_minutes: float = 10.0, ranges: int | None = None) -> DataFrame:

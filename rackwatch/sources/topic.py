@@ -103,16 +103,16 @@ def strict_parse_columns(feed: DataFrame) -> DataFrame:
 
     The payload is tokenised once into a map of field texts, which carries
     every field's value; a variant parse of the same text tells JSON strings
-    from other types for the ID fields.  A bare NaN, which the variant parser
-    refuses, is read as null there.  What it refuses for another reason falls
+    from other types for the ID fields.  A bare NaN or infinity, which the variant
+    parser refuses, is read as null there.  What it refuses for another reason falls
     back to the shape of the field's text.
     """
     text = value_text()
-    without_nan = F.regexp_replace(text, r":\s*NaN\s*(?=[,}])", ":null")
+    finite = F.regexp_replace(text, r":\s*[+-]?(?:NaN|INF|Infinity)\s*(?=[,}])", ":null")
     df = feed.select(
         "*",
         F.from_json(text, T.MapType(T.StringType(), T.StringType())).alias("_obj"),
-        F.coalesce(F.try_parse_json(text), F.try_parse_json(without_nan)).alias("_v"),
+        F.coalesce(F.try_parse_json(text), F.try_parse_json(finite)).alias("_v"),
     )
 
     def raw(c: str) -> Column:
@@ -197,12 +197,6 @@ _REJECT_TYPE = T.StructType(
 )
 
 
-def producer_header(headers: Column | None = None) -> Column:
-    """Value of the message's ``producer`` header as text, NULL if absent."""
-    headers = F.col("headers") if headers is None else headers
-    return F.try_element_at(producer_values(headers), F.lit(1))
-
-
 def producer_values(headers: Column | None = None) -> Column:
     """All ``producer`` header values of a message, as text (NULL headers: NULL)."""
     headers = F.col("headers") if headers is None else headers
@@ -223,7 +217,6 @@ __all__ = [
     "parse_strict",
     "parse_telemetry",
     "payload_keys",
-    "producer_header",
     "producer_values",
     "strict_parse_columns",
     "telemetry_struct",

@@ -7,6 +7,7 @@ import os
 
 import pytest
 
+from rackwatch.operators import audits
 from rackwatch.plans import tables as t
 
 PYTHON_NODES = ("ArrowEvalPython", "BatchEvalPython", "FlatMapGroupsInPandas", "MapInPandas", "PythonUDF")
@@ -32,3 +33,8 @@ def test_scan_reads_only_needed_columns(spark, data_dir):
     plan = _plan(t.feed_lag_report(spark, os.path.join(data_dir, "sf0.001")))
     read = [line for line in plan.splitlines() if "ReadSchema" in line]
     assert read and all("key:binary" not in line and "offset:bigint" not in line for line in read)
+
+
+def test_topic_is_parsed_once(spark, data_dir):
+    valid = audits.valid_messages(t.feed(spark, os.path.join(data_dir, "sf0.001")))
+    assert _plan(valid).count("from_json") == 1
