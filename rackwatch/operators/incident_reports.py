@@ -12,6 +12,7 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from rackwatch.config import DEFAULT_INCIDENTS, IncidentConfig
 from rackwatch.functions.formats import parse_utc_text
@@ -19,6 +20,7 @@ from rackwatch.operators.incidents import (
     CLOSED,
     CRITICAL,
     ESCALATED,
+    EVENT_SCHEMA,
     KEY,
     NORMAL,
     OPENED,
@@ -219,38 +221,15 @@ def rack_incident_rollup(events: DataFrame) -> DataFrame:
     )
 
 
-def notification_feed(events: DataFrame) -> DataFrame:
-    """Events that need a notification, with their message text."""
-    return events.filter(F.col("notification_required")).select(
-        "incident_id", "server_id", "rack_id", "incident_type", "severity", "timestamp",
-        "current_value", "threshold", "message",
-    )
-
+NOTIFICATION_COLUMNS = (
+    "incident_id", "server_id", "rack_id", "incident_type", "severity", "timestamp", "current_value", "threshold", "message",
+)
+NOTIFICATION_SCHEMA = T.StructType([EVENT_SCHEMA[c] for c in NOTIFICATION_COLUMNS])
 
-def open_incidents(annotated_events: DataFrame) -> DataFrame:
-    """Incidents whose last event is not a close, with that event's state.
 
-    An ID left behind when a relapse opens a new one keeps its last event.
-    """
-    last = annotated_events.groupBy("incident_id").agg(
-        F.max_by(
-            F.struct(
-                "server_id", "incident_type", F.col("event_rack_id").alias("rack_id"), "severity",
-                "status", "first_seen", "last_seen", F.col("current_value"), "threshold", "event_type",
-            ),
-            F.struct("pos", "sub"),
-        ).alias("_e")
-    )
-    return last.filter(F.col("_e.event_type") != CLOSED).select(
-        "incident_id",
-        *[
-            F.col(f"_e.{c}").alias(c)
-            for c in (
-                "server_id", "incident_type", "rack_id", "severity", "status", "first_seen",
-                "last_seen", "current_value", "threshold",
-            )
-        ],
-    )
+def notification_feed(events: DataFrame) -> DataFrame:
+    """Events that need a notification, with their message text."""
+    return events.filter(F.col("notification_required")).select(*NOTIFICATION_COLUMNS)
 
 
 def fleet_status(valid: DataFrame, state: DataFrame) -> DataFrame:

@@ -22,10 +22,9 @@ forward over the events with more running aggregates.
 
 from __future__ import annotations
 
-from dataclasses import replace
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.window import Window
 
 from rackwatch.config import DEFAULT_INCIDENTS, IncidentConfig
@@ -60,6 +59,8 @@ EVENT_COLUMNS = (
     "status", "event_type", "first_seen", "last_seen", "current_value", "threshold",
     "notification_required", "message",
 )
+_NOT_TEXT = {"current_value": T.DoubleType(), "threshold": T.DoubleType(), "notification_required": T.BooleanType()}
+EVENT_SCHEMA = T.StructType([T.StructField(c, _NOT_TEXT.get(c, T.StringType())) for c in EVENT_COLUMNS])
 
 
 CHUNK = "_chunk"
@@ -598,7 +599,3 @@ def detect(
     if not sweep:
         events = events.filter(~F.col("is_sweep"))
     return project_events(events)
-
-
-def no_timeouts(config: IncidentConfig = DEFAULT_INCIDENTS) -> IncidentConfig:
-    return replace(config, timeout_minutes=None)

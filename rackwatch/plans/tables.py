@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rackwatch.config import DEFAULT_INCIDENTS, IncidentConfig
-from rackwatch.operators import audits, faults, history, incident_reports, incidents, quality, rules, series, windows
+from rackwatch.operators import audits, faults, forecast, history, incident_reports, incidents, quality, rules, series, windows
 from rackwatch.session import exists, new_work_dir, use_utc, written
 from rackwatch.sources import sinks, tables
 from rackwatch.config import METRICS, TELEMETRY_SCHEMA
@@ -51,11 +51,6 @@ def quarantine_table(spark: SparkSession, root: str) -> DataFrame:
     return quality.quarantine(landed(spark, root))
 
 
-def validated_rows(spark: SparkSession, root: str) -> DataFrame:
-    """Every landed row with ``is_valid`` and ``failed_checks``."""
-    return quality.with_validation(landed(spark, root))
-
-
 def clamped_telemetry(spark: SparkSession, root: str) -> DataFrame:
     return quality.clamp_metrics(landed(spark, root))
 
@@ -337,6 +332,13 @@ def rack_outages_report(spark: SparkSession, root: str) -> DataFrame:
     return incident_reports.rack_outages(incidents.project_events(events), incidents.latest_timestamp(v))
 
 
+def incident_forecast_report(spark: SparkSession, root: str) -> DataFrame:
+    """Risk of a notification within ten minutes, for each reading of the topic outside of incidents."""
+    past = written(forecast.labelled_readings(valid(spark, root)), "past-readings")
+    current = forecast.labelled_readings(audits.valid_messages(feed(spark, root)))
+    return forecast.forecast(current, forecast.learn_risk(past))
+
+
 def alert_tuning_report(spark: SparkSession, root: str) -> DataFrame:
     """Incidents and notifications under one to five confirmations."""
     v = valid(spark, root)
@@ -348,12 +350,6 @@ def rack_incident_rollup_report(spark: SparkSession, root: str) -> DataFrame:
     return incident_reports.rack_incident_rollup(incident_events(spark, root))
 
 
-def open_incidents_report(spark: SparkSession, root: str) -> DataFrame:
-    """Incidents not yet closed after all readings (no end-of-input sweep)."""
-    _, _, events = _standard_detection(spark, root)
-    return incident_reports.open_incidents(events.filter(~F.col("is_sweep")))
-
-
 def custom_rule_events(spark: SparkSession, root: str) -> DataFrame:
     """Incident events for every rule of the rule table."""
     v = valid(spark, root)

@@ -68,6 +68,23 @@ def make_folder(spark: SparkSession, path: str) -> None:
     files.mkdirs(at)
 
 
+def write_whole(df: DataFrame, folder: str) -> None:
+    """Write a Parquet folder that appears with all its files at once.
+
+    A folder that exists is complete and stays as it is, so a batch that is
+    replayed after a failure changes nothing.  The files are written to a hidden
+    folder beside it, which is then renamed; streams never see part of a batch.
+    """
+    spark = df.sparkSession
+    files, at = _file_system(spark, folder)
+    if files.exists(at):
+        return
+    made = f"{folder.rsplit('/', 1)[0]}/_new-{uuid.uuid4().hex[:12]}"
+    df.write.parquet(made)
+    if not files.rename(_file_system(spark, made)[1], at):
+        raise OSError(f"could not rename {made} to {folder}")
+
+
 def written(df: DataFrame, name: str) -> DataFrame:
     """``df`` computed once, as a Parquet table in the shared folder.
 

@@ -126,8 +126,12 @@ def stream_folder(
     schema: T.StructType,
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
-    """Stream every Parquet file that lands in ``folder``."""
-    reader = spark.readStream.schema(schema)
+    """Stream every Parquet file that lands in ``folder`` or below.
+
+    Names like ``batch_id=3`` of folders below give no column, so a stream that
+    starts on an empty folder has the same columns later.
+    """
+    reader = spark.readStream.schema(schema).option("recursiveFileLookup", "true")
     if max_files_per_trigger is not None:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.parquet(folder)

@@ -3,8 +3,7 @@
 Every job is one streaming query with its own checkpoint folder, so a
 restart resumes offsets and state where it stopped.  Sinks that must stay
 exactly-once under replays write each micro-batch to its own
-``batch_id=N`` folder with overwrite, so replaying a batch after a failure
-rewrites the same files instead of appending twice.
+``batch_id=N`` folder, which appears whole and is never written again.
 """
 
 from __future__ import annotations
@@ -13,11 +12,16 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql import types as T
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from rackwatch.config import DEFAULT_INCIDENTS, IncidentConfig
 from rackwatch.operators import incident_reports, quality, rules, windows
-from rackwatch.session import exists
+from rackwatch.operators.incident_reports import NOTIFICATION_SCHEMA
+from rackwatch.operators.incidents import EVENT_SCHEMA
+from rackwatch.session import exists, write_whole
+from rackwatch.sources.sinks import notification_messages
+from rackwatch.sources.tables import stream_folder
 from rackwatch.sources.topic import parse_telemetry
 from rackwatch.streaming.incident_stream import detect_stream
 
@@ -31,18 +35,15 @@ def _writer(df: DataFrame, checkpoint: str, trigger: dict | None, mode: str = "a
     return w
 
 
-def _batch_folder(path: str, batch_id: int) -> str:
-    return f"{path}/batch_id={batch_id}"
+def _shown(writer: DataStreamWriter, sink: str, name: str) -> StreamingQuery:
+    """Start a query that prints its rows or keeps them in a table in memory."""
+    if sink not in ("console", "memory"):
+        raise ValueError(f"unknown sink {sink!r}; choose table, console or memory")
+    return writer.format(sink).queryName(name).option("truncate", "false").start()
 
 
-def _write_once(df: DataFrame, folder: str) -> None:
-    """Write a batch's folder unless it is already complete.
-
-    A batch that is replayed after a failure keeps its first files, so
-    streams that read the folder don't see its rows twice.
-    """
-    if not exists(df.sparkSession, f"{folder}/_SUCCESS"):
-        df.write.mode("overwrite").parquet(folder)
+def _batch_folder(path: str, batch_id: int) -> str:
+    return f"{path}/batch_id={batch_id}"
 
 
 def land_feed(
@@ -71,8 +72,8 @@ def split_valid(
         checked = quality.with_validation(batch).persist()
         try:
             valid = checked.filter("is_valid").drop("is_valid", "failed_checks")
-            _write_once(valid, _batch_folder(valid_path, batch_id))
-            _write_once(checked.filter(~F.col("is_valid")), _batch_folder(quarantine_path, batch_id))
+            write_whole(valid, _batch_folder(valid_path, batch_id))
+            write_whole(checked.filter(~F.col("is_valid")), _batch_folder(quarantine_path, batch_id))
         finally:
             checked.unpersist()
 
@@ -103,10 +104,10 @@ def split_late(
         late = F.coalesce(time < F.lit(newest).cast("long") - delay_minutes * 60_000_000, F.lit(False))
         batch = batch.persist()
         try:
-            _write_once(batch.where(~late), _batch_folder(kept_path, batch_id))
-            _write_once(batch.where(late), _batch_folder(late_path, batch_id))
+            write_whole(batch.where(~late), _batch_folder(kept_path, batch_id))
+            write_whole(batch.where(late), _batch_folder(late_path, batch_id))
             latest = batch.agg(F.greatest(F.max(time), F.lit(newest).cast("long")).alias("newest"))
-            _write_once(latest, _batch_folder(newest_path, batch_id))
+            write_whole(latest, _batch_folder(newest_path, batch_id))
         finally:
             batch.unpersist()
 
@@ -123,20 +124,25 @@ def analytics_query(
     slide: str = windows.WINDOW_SLIDE,
     watermark: str = windows.WATERMARK_DELAY,
     trigger: dict | None = AVAILABLE_NOW,
+    sink: str = "table",
 ) -> StreamingQuery:
     """One window analytic as a checkpointed stream with a watermark.
 
-    In update and complete mode each batch's rows are written with their
-    batch id, so the latest value of a window is the one of the highest
-    batch; append mode writes final windows once, to a file sink.
+    The ``table`` sink writes files under ``path``.  In update and complete mode
+    each batch's rows have their batch id, so the latest value of a window is
+    the one of the highest batch; append mode writes final windows once.
+    ``console`` prints the rows, and ``memory`` keeps them on the driver in a
+    table named like the analytic, which suits small fleets.
     """
     fn = windows.ANALYTICS[name][0]
     result = windows.to_long(name, fn(valid_stream.withWatermark("timestamp", watermark), length, slide))
+    if sink != "table":
+        return _shown(_writer(result, checkpoint, trigger, output_mode), sink, name)
     if output_mode == "append":
         return _writer(result, checkpoint, trigger, "append").format("parquet").start(path)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.withColumn("batch", F.lit(batch_id)).write.mode("overwrite").parquet(_batch_folder(path, batch_id))
+        write_whole(batch.withColumn("batch", F.lit(batch_id)), _batch_folder(path, batch_id))
 
     return _writer(result, checkpoint, trigger, output_mode).foreachBatch(write).start()
 
@@ -173,14 +179,47 @@ def incident_query(
     def write(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         try:
-            _write_once(batch, _batch_folder(events_path, batch_id))
-            _write_once(incident_reports.notification_feed(batch), _batch_folder(notifications_path, batch_id))
+            write_whole(batch, _batch_folder(events_path, batch_id))
+            write_whole(incident_reports.notification_feed(batch), _batch_folder(notifications_path, batch_id))
         finally:
             batch.unpersist()
 
     return _writer(events, checkpoint, trigger).foreachBatch(write).start()
 
 
+def show_events(
+    spark: SparkSession, paths: MonitoringPaths, sink: str, trigger: dict | None = AVAILABLE_NOW
+) -> StreamingQuery:
+    """Print new incident events, or keep them in the in-memory table ``incident_events``."""
+    events = stream_folder(spark, paths.events, EVENT_SCHEMA)
+    return _shown(_writer(events, paths.checkpoint(f"{sink}-events"), trigger), sink, "incident_events")
+
+
+def publish_notifications(
+    spark: SparkSession, paths: MonitoringPaths, trigger: dict | None = AVAILABLE_NOW, topic: dict[str, str] | None = None
+) -> StreamingQuery:
+    """Publish each notification as a message keyed by its server.
+
+    Without a ``topic`` messages go to the folder ``paths.messages``, each batch
+    committed under its own id, so that a replayed batch publishes nothing
+    twice.  ``topic`` holds the options of Spark's Kafka sink
+    (``kafka.bootstrap.servers``, ``topic``); there a replayed batch may repeat
+    messages, which the paging service tells by their ``incident_id``.
+    """
+    notifications = stream_folder(spark, paths.notifications, NOTIFICATION_SCHEMA)
+    messages = notification_messages(notifications)
+    writer = _writer(messages, paths.checkpoint("publish"), trigger)
+    if topic:
+        return writer.format("kafka").options(**topic).start()
+    return writer.foreachBatch(lambda batch, batch_id: write_whole(batch, _batch_folder(paths.messages, batch_id))).start()
+
+
+def read_notifications(spark: SparkSession, paths: MonitoringPaths) -> DataFrame:
+    """The published notifications, decoded."""
+    messages = read_batches(spark, paths.messages, T.StructType().add("value", "binary"))
+    return messages.select(F.from_json(F.col("value").cast("string"), NOTIFICATION_SCHEMA).alias("_n")).select("_n.*")
+
+
 def read_batches(spark: SparkSession, path: str, schema=None) -> DataFrame:
     """A folder written batch by batch, without the batch id column.
 
@@ -204,6 +243,7 @@ class MonitoringPaths:
     analytics: dict = field(init=False)
     events: str = field(init=False)
     notifications: str = field(init=False)
+    messages: str = field(init=False)
 
     def __post_init__(self) -> None:
         self.landed = f"{self.base}/landed"
@@ -212,6 +252,7 @@ class MonitoringPaths:
         self.analytics = {name: f"{self.base}/analytics/{name}" for name in windows.ANALYTICS}
         self.events = f"{self.base}/incident_events"
         self.notifications = f"{self.base}/notifications"
+        self.messages = f"{self.base}/messages"
 
     def checkpoint(self, name: str) -> str:
         return f"{self.base}/_checkpoints/{name}"

@@ -6,12 +6,15 @@ import json
 import uuid
 
 import pandas as pd
+import pytest
 from pyspark.sql import functions as F
 
 from rackwatch.config import METRICS, TELEMETRY_SCHEMA
 from rackwatch.operators import windows
+from rackwatch.operators.incident_reports import notification_feed
+from rackwatch.operators.incidents import EVENT_SCHEMA
 from rackwatch.plans import streams
-from rackwatch.session import new_work_dir
+from rackwatch.session import new_work_dir, write_whole
 from rackwatch.sources import tables
 from rackwatch.sources.topic import parse_strict, parse_telemetry
 from rackwatch.streaming import jobs
@@ -33,7 +36,7 @@ def test_streams_read_a_file_and_a_folder_alike(spark, data_dir):
 def test_replayed_batch_is_kept_once(spark):
     folder = new_work_dir(spark, "replay")
     for _ in range(2):
-        jobs._write_once(spark.range(6), f"{folder}/batch_id=0")
+        write_whole(spark.range(6), f"{folder}/batch_id=0")
         files = {r[0] for r in spark.read.parquet(folder).select(F.input_file_name()).distinct().collect()}
         assert spark.read.parquet(folder).count() == 6
     assert files == {r[0] for r in spark.read.parquet(folder).select(F.input_file_name()).distinct().collect()}
@@ -87,6 +90,33 @@ def test_parsing_clauses(spark):
     assert 3 in {r["offset"] for r in rejected.collect()}
 
 
+def test_bare_infinity_leaves_other_fields_alone(spark):
+    message = _message(server_id="123", disk_read=float("inf"), disk_write=float("-inf"))
+    _, rejected = parse_strict(spark.createDataFrame([(0, 0, message)], "partition int, offset long, value binary"))
+    assert rejected.first()["reason"] == "not a number disk_read, not a number disk_write"
+
+
+def test_events_in_memory_and_published_notifications(spark, data_dir):
+    paths = jobs.MonitoringPaths(new_work_dir(spark, "sinks"))
+    feed = tables.stream_table(spark, f"{data_dir}/sf0.01", tables.TELEMETRY_FEED)
+    for query in streams.start_monitoring(spark, feed, paths, sink="memory", publish=True):
+        query.awaitTermination()
+    events = jobs.read_batches(spark, paths.events, EVENT_SCHEMA)
+    assert spark.table("incident_events").count() == events.count() > 0
+    assert spark.table("server_cpu").count() > 0
+    sent, wanted = jobs.read_notifications(spark, paths), notification_feed(events)
+    assert sent.count() == wanted.count() > 0
+    assert sent.exceptAll(wanted).count() == 0
+    keys = spark.read.parquet(paths.messages).select(F.col("key").cast("string").alias("server_id"))
+    assert keys.exceptAll(wanted.select("server_id")).count() == 0
+
+
+def test_unknown_sink_is_refused(spark, data_dir):
+    landed = tables.stream_table(spark, f"{data_dir}/sf0.001", tables.TELEMETRY_LANDED)
+    with pytest.raises(ValueError, match="unknown sink"):
+        jobs.analytics_query(landed, "server_cpu", "", new_work_dir(spark, "sink"), sink="kitchen")
+
+
 class _State:
     """The part of Spark's group state that the detector uses."""
 
