@@ -79,11 +79,10 @@ def pieces_of(text: Column, size: int) -> Column:
 
 
 def fingerprinted(texts: DataFrame, piece: int, primes: tuple[int, int] = PRIMES) -> DataFrame:
-    """``texts`` with their ``fingerprint``; those longer than ``piece`` are hashed in parts."""
+    """``texts`` with their ``fingerprint``; those marked as ``long`` are hashed in parts."""
     values = piece_values(primes)
-    long = F.octet_length("text") > piece
-    short = texts.where(~long).withColumn("fingerprint", put_together(F.array(values("text")), primes))
-    texts = texts.where(long).withColumn("document", F.sha2("text", 256))
+    short = texts.where("NOT long").withColumn("fingerprint", put_together(F.array(values("text")), primes))
+    texts = texts.where("long").withColumn("document", F.sha2("text", 256))
     parts = texts.select("document", F.posexplode(pieces_of(F.col("text"), piece)).alias("at", "piece"))
     parts = parts.repartition("document", "at").select("document", F.struct("at", values("piece").alias("values")).alias("part"))
     # copies of one text give the same parts, which a set holds once
@@ -126,7 +125,9 @@ def copies(
     added = ("keep_id", "group_size", "kept")
     rest = [c for c in docs.columns if c not in (text_col, *added)]
     row = F.struct(*[F.col(f"`{c}`") for c in rest]).alias("row")
-    texts = docs.select(row, F.col(f"`{id_col}`").alias("id"), plain(F.col(f"`{text_col}`")).alias("text"))
+    text = F.col(f"`{text_col}`")
+    long = F.coalesce(F.octet_length(text) > piece, F.lit(False))  # of the text as it is, which is quick to tell
+    texts = docs.select(row, F.col(f"`{id_col}`").alias("id"), plain(text).alias("text"), long.alias("long"))
     signed = fingerprinted(texts, piece, primes)
     prints = written(signed.select("row", "id", "fingerprint", F.lit("").alias("told")), "fingerprints")
 
