@@ -11,7 +11,7 @@ at a passage's ends, their windows are compared one by one.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from rackwatch.llm.hashing import BASE, INVERSE, mix, word_hashes
+from rackwatch.llm.hashing import BASE, INVERSE, batches, mix, word_hashes
 from rackwatch.session import written
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -72,6 +72,14 @@ def stretches(texts: list[str], min_words: int) -> tuple[np.ndarray, ...]:
     return text, starts - runs.first[text], sizes, low[starts].view(np.int64), content.view(np.int64)
 
 
+def by_text_size(parts: Iterator[pa.RecordBatch], text: Callable[[pa.RecordBatch], pa.Array]) -> Iterator[pa.RecordBatch]:
+    """The batches cut so that a part's texts have about a megabyte in all."""
+    for batch in parts:
+        sizes = pc.fill_null(pc.binary_length(text(batch)), 0).to_pylist()
+        for first, last in batches(sizes):
+            yield batch.slice(first, last - first)
+
+
 def without(text: str, starts: np.ndarray, ends: np.ndarray) -> tuple[str, int]:
     """The text without the words from ``starts`` to ``ends``, and how many lines went whole.
 
@@ -129,7 +137,7 @@ def drop_repeats(docs: DataFrame, min_words: int = 50, id_col: str = "doc_id", t
     id_type = docs.schema[id_col].dataType.simpleString()
 
     def read(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in parts:
+        for batch in by_text_size(parts, lambda batch: batch["text"]):
             text, *found = stretches(batch["text"].to_pylist(), min_words)
             own = [batch[c].take(pa.array(text)) for c in ("document", "id")]
             yield pa.RecordBatch.from_arrays(
@@ -137,7 +145,7 @@ def drop_repeats(docs: DataFrame, min_words: int = 50, id_col: str = "doc_id", t
             )
 
     def compare(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in parts:
+        for batch in by_text_size(parts, lambda batch: batch["text"]):
             runs = Runs(batch["text"].to_pylist())
             begins, sizes = (np.asarray(x) for x in batch["found"].flatten().flatten())
             text = np.repeat(np.repeat(np.arange(len(batch)), batch["found"].value_lengths()), sizes)
@@ -175,7 +183,7 @@ def drop_repeats(docs: DataFrame, min_words: int = 50, id_col: str = "doc_id", t
     joined = joined.select("row", "cuts")
 
     def clean(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in parts:
+        for batch in by_text_size(parts, lambda batch: pc.struct_field(batch["row"], text_col)):
             cut = np.flatnonzero(batch["cuts"].is_valid())
             cuts = batch["cuts"].take(pa.array(cut))
             places, sizes = cuts.flatten().flatten()
