@@ -28,7 +28,7 @@ from rackwatch.session import written
 RUN = re.compile("[A-Za-zÀ-ÿ]+")
 SHORTEST, LONGEST = 2, 5  # letters of a gram; words need as many letters as the longest
 HELD = 500_000  # words that a task counts before it hands them on
-PAIRS = 1 << 18  # pairs verified at once
+PAIRS = 1 << 20  # pairs verified at once
 
 
 def word_counts(docs: DataFrame, text_col: str = "text") -> DataFrame:
@@ -111,6 +111,22 @@ def index_keys(words: np.ndarray, size: int, common: np.ndarray, counts: np.ndar
     return row, gram[row, at], place[at], size - place[at]
 
 
+def _letter_sums() -> tuple[np.ndarray, np.ndarray]:
+    """A random number per letter, and which sums of two near words can differ by what.
+
+    Only the differences' last 20 bits are looked up.
+    """
+    values = np.zeros(256, np.uint32)
+    codes = np.r_[97:123, 192:256]
+    values[codes] = mix(codes.astype(np.uint64)).astype(np.uint32)
+    values = values & np.uint32(0xFFFFF)
+    own = values[codes]
+    possible = np.zeros(1 << 20, bool)
+    possible[own] = possible[(0 - own) & np.uint32(0xFFFFF)] = True
+    possible[(own[:, None] - own[None, :]) & np.uint32(0xFFFFF)] = True
+    return values, possible
+
+
 def one_apart(one: np.ndarray, two: np.ndarray) -> np.ndarray:
     """Which rows differ by one letter; those of ``two`` are as long or one longer."""
     replaced = (one != two).sum(axis=1) == 1
@@ -124,7 +140,7 @@ def one_apart(one: np.ndarray, two: np.ndarray) -> np.ndarray:
 
 
 def near_words(words: DataFrame, dictionary: int = 200_000, least: int = 64) -> DataFrame:
-    """``word`` and ``near``, the set of (minus count, near word) of each word that has any.
+    """Number of near words and the ``best`` of them (minus count, word), for each word that has any.
 
     ``words`` has distinct words of at least five letters, and their count
     ``n``.  Grams in more than ``least`` places are frequent, in a large
@@ -154,8 +170,8 @@ def near_words(words: DataFrame, dictionary: int = 200_000, least: int = 64) ->
                 # a list holds words of one length, and those with one letter more
                 for longer in (False, True):
                     for side, distance in enumerate((start, end)):
-                        place = (distance * 2 + side).astype(np.uint64)
-                        key = mix(mix(gram * BASE + place) * BASE + np.uint64(size - longer)).view(np.int64)
+                        key = mix(mix(gram * BASE + distance.astype(np.uint64)) * BASE + np.uint64(size - longer))
+                        key = (key << np.uint64(1) | np.uint64(side)).view(np.int64)
                         flags = pa.array(np.full(len(row), longer))
                         yield pa.RecordBatch.from_arrays([pa.array(key), flags, *taken.columns], ["key", "longer", "word", "n"])
 
@@ -173,7 +189,8 @@ def near_words(words: DataFrame, dictionary: int = 200_000, least: int = 64) ->
     lists = words.select("word", "n").mapInArrow(index, "key long, longer boolean, word string, n long")
     lists = lists.repartition("key").sortWithinPartitions("key", "longer")
     pairs = lists.mapInArrow(merge, "word string, near struct<minus_n: long, word: string>")
-    return pairs.groupBy("word").agg(F.collect_set("near").alias("near"))
+    # lists overlap, so most pairs come several times
+    return pairs.repartition("word").distinct().groupBy("word").agg(F.min("near").alias("best"), F.count(F.lit(1)).alias("n_near"))
 
 
 def _pairs(lists: pa.Table) -> Iterator[pa.RecordBatch]:
@@ -184,16 +201,23 @@ def _pairs(lists: pa.Table) -> Iterator[pa.RecordBatch]:
     words, counts = lists["word"].combine_chunks(), np.asarray(lists["n"])
     codes = letters(words.to_pylist())
     codes = np.pad(codes, ((0, 0), (0, 1)))
+    values, possible = _letter_sums()
+    sums = values[codes].sum(axis=1, dtype=np.uint32)
     ends = np.searchsorted(keys, keys, side="right")
-    # each shorter word meets all words behind it in its list
-    partners = np.where(longer, 0, ends - np.arange(len(keys)) - 1)
+    # each shorter word meets all words behind it in its list; words of one length that agree
+    # from the start also do from the end, so in these lists it meets the longer ones only
+    whole = np.concatenate(([0], np.cumsum(longer)))
+    starts = np.where(keys & 1, ends - whole[ends] + whole[np.searchsorted(keys, keys)], np.arange(len(keys)) + 1)
+    partners = np.where(longer, 0, ends - starts)
     total = np.cumsum(partners)
     first = 0
     while first < len(keys):
         last = max(first + 1, int(np.searchsorted(total, total[first] - partners[first] + PAIRS, side="right")))
         own = partners[first:last]
         one = np.repeat(np.arange(first, last), own)
-        two = one + 1 + np.arange(len(one)) - np.repeat(np.cumsum(own) - own, own)
+        two = np.repeat(starts[first:last] - np.cumsum(own) + own, own) + np.arange(len(one))
+        likely = possible[(sums[two] - sums[one]) & np.uint32(0xFFFFF)]  # quick, and rules out most pairs
+        one, two = one[likely], two[likely]
         near = one_apart(codes[one], codes[two])
         one, two = one[near], two[near]
         own, other = np.concatenate((one, two)), np.concatenate((two, one))
@@ -216,12 +240,12 @@ def variants(words: DataFrame) -> DataFrame:
     gives an empty one.
     """
     words = words.select("word", "n")
-    best = F.array_min("near")
+    best = F.col("best")
     taken = -best["minus_n"] >= 2 * F.col("n")
     found = words.join(near_words(words), "word", "left").select(
         "word",
         "n",
-        F.coalesce(F.size("near"), F.lit(0)).cast("long").alias("n_near"),
+        F.coalesce("n_near", F.lit(0).cast("long")).alias("n_near"),
         F.when(taken, best["word"]).alias("form"),
         F.when(taken, -best["minus_n"]).alias("form_n"),
     )
