@@ -91,9 +91,9 @@ def term_counts(texts: DataFrame, split: list[list[int]], least: int, bits: int
         "lang", "source", digest(F.col("term"), split, bits).alias("digest"), (F.col("both") % DOCUMENT).alias("n"),
         F.shiftright("both", 40).alias("docs"),
     )
-    # one shuffle by term serves both steps
-    summed = numbers.repartition("lang", "digest").groupBy("lang", "digest", "source").agg(F.sum("n").alias("n"), F.sum("docs").alias("docs"))
-    terms = summed.groupBy("lang", "digest").agg(F.collect_list(F.struct("source", "n")).alias("places"), F.sum("docs").alias("docs"))
+    # one shuffle by term serves both steps; with the digest first, rows sort by a number
+    summed = numbers.repartition("digest", "lang").groupBy("digest", "lang", "source").agg(F.sum("n").alias("n"), F.sum("docs").alias("docs"))
+    terms = summed.groupBy("digest", "lang").agg(F.collect_list(F.struct("source", "n")).alias("places"), F.sum("docs").alias("docs"))
     return terms.where(F.col("docs") >= least).drop("docs")
 
 
@@ -105,9 +105,10 @@ def _counted(counts: dict[tuple[str, str], dict[bytes, int]]) -> Iterator[pa.Rec
 
 def share(n: Column, total: Column, terms: Column) -> Column:
     """A term's share of all occurrences, each term counted once more, in billionths and at least 1."""
-    above = F.lit(SHARE).cast("decimal(10,0)") * (n + 1).cast("decimal(20,0)")
-    whole = F.greatest(total + terms, F.lit(1)).cast("decimal(20,0)")  # a language may have no terms at all
-    return F.call_function("div", above, whole) + 1
+    whole = F.greatest(total + terms, F.lit(1))  # a language may have no terms at all
+    quick = F.call_function("div", (n + 1) * SHARE, whole)
+    above = F.lit(SHARE).cast("decimal(10,0)") * (n + 1).cast("decimal(20,0)")  # too large for 64 bits
+    return F.when(n < 9 * SHARE, quick).otherwise(F.call_function("div", above, whole.cast("decimal(20,0)"))) + 1
 
 
 def gap(p: Column, q: Column) -> Column:
@@ -159,17 +160,10 @@ def _pairs(terms: DataFrame, uses: DataFrame, groups: DataFrame) -> DataFrame:
     neither uses adds the same as any other such term, so the sum starts from
     all terms as unused, and terms in use only correct it.
     """
-    places = F.col("places")
-    couples = F.flatten(
-        F.transform(
-            places,
-            lambda one: F.transform(
-                F.filter(places, lambda two: two["source"] > one["source"]),
-                lambda two: F.struct(one["source"].alias("source"), one["n"].alias("n"), two["source"].alias("item"), two["n"].alias("m")),
-            ),
-        )
-    )
-    both = terms.select("lang", F.inline(couples)).groupBy("lang", "source", "item", "n", "m").agg(F.count(F.lit(1)).alias("times"))
+    one = terms.select("lang", "places", F.inline("places"))
+    two = F.inline("places").alias("item", "m")
+    both = one.select("lang", "source", "n", two).where("item > source")
+    both = both.groupBy("lang", "source", "item", "n", "m").agg(F.count(F.lit(1)).alias("times"))
     both = both.unionByName(both.select("lang", F.col("item").alias("source"), F.col("source").alias("item"), F.col("m").alias("n"), F.col("n").alias("m"), "times"))
 
     one = groups.select("lang", "source", "terms", "total")
