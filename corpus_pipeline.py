@@ -41,15 +41,13 @@ def drop_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) ->
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep the lowest id of every group of near copies.
 
-    Five-word shingles, a similarity of 80 % or more.  Rows that repeat an id
-    are one document, of which one row stays; without an id, rows that repeat
-    a text are.
+    Five-word shingles, a similarity of 80 % or more.  Rows that repeat both id
+    and text are one document, of which one row stays.
     """
     groups = jaccard_join.similar_groups(docs)
     kept = groups.where("doc_id = component_id OR doc_id IS NULL").select("doc_id").distinct()
     left = docs.join(kept, docs["doc_id"].eqNullSafe(kept["doc_id"]), "left_semi")
-    told_by = F.when(F.col("doc_id").isNull(), F.col("text"))
-    return left.withColumn("told_by", told_by).dropDuplicates(["doc_id", "told_by"]).select(*docs.columns)
+    return left.dropDuplicates(["doc_id", "text"])
 
 
 def pack_windows(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
