@@ -34,11 +34,25 @@ BLOCKS = set(
 )
 ARTICLE = {"article", "main"}
 AROUND = {"aside", "button", "dialog", "footer", "form", "head", "header", "menu", "nav", "select"}
-NAMES = re.compile(  # class, id and role names of what surrounds an article
-    r"(?:class|id|role)\s*=\s*[\"']?[^\"'>]*\b(?:ads?|advert\w*|banner|breadcrumbs?|comments?|complementary|consent|contentinfo|"
-    r"cookies?|footer|masthead|menu|nav\w*|newsletter|notice|popup|promo|related|share|sidebar|social|sponsor\w*|subscribe|widget)\b",
-    re.I,
+FURNITURE = (
+    r"(?:ads?|advert\w*|banner|breadcrumbs?|comments?|complementary|consent|contentinfo|cookies?|footer|masthead|menu|nav\w*|"
+    r"newsletter|notice|popup|promo|related|share|sidebar|social|sponsor\w*|subscribe|widget)"
 )
+NAMED = r"(?:class|id|role)\s*=\s*[\"']?[^\"'>]*"
+NAMES = re.compile(rf"{NAMED}\b{FURNITURE}\b", re.I)  # class, id and role names of what surrounds an article
+WHOLE_NAMES = re.compile(rf"{NAMED}(?<![\w-]){FURNITURE}(?![\w-])", re.I)
+HOLDS = re.compile(rf"{NAMED}(?<![\w-])(?:article|content|entry|hentry|post|story)(?![\w-])", re.I)
+
+
+def surrounds(name: str, attributes: str) -> bool:
+    """Whether an element's names say that it isn't part of the article.
+
+    An element that holds an article by its tag or a name of its own only goes
+    by whole names: ``comments-open`` or ``with-sidebar`` describe the article.
+    """
+    if not NAMES.search(attributes):
+        return False
+    return not (name in ARTICLE or HOLDS.search(attributes)) or bool(WHOLE_NAMES.search(attributes))
 
 
 class Block(NamedTuple):
@@ -69,7 +83,7 @@ def blocks(html: str | None) -> list[Block]:
         elif not name:
             if not skipped and not part[0].startswith(("<!", "<?")):
                 text.append(part[0])
-        elif skipped and not (name in ARTICLE and not part[1] and not any(b.article for b in found) and not NAMES.search(part[3])):
+        elif skipped and not (name in ARTICLE and not part[1] and not any(b.article for b in found) and not surrounds(name, part[3])):
             depth += 0 if name != skipped else -1 if part[1] else 1
             skipped = skipped if depth else ""
         else:
@@ -82,7 +96,7 @@ def blocks(html: str | None) -> list[Block]:
                 inside -= name in ARTICLE and inside > 0
             elif name in RAW:
                 raw = "" if part[0].endswith("/>") else name
-            elif (name in AROUND and not (name == "header" and inside)) or (name not in ("body", "html") and NAMES.search(part[3])):
+            elif (name in AROUND and not (name == "header" and inside)) or (name not in ("body", "html") and surrounds(name, part[3])):
                 skipped, depth = name, 1
             else:
                 inside += name in ARTICLE

@@ -90,9 +90,11 @@ def index_keys(tokens: np.ndarray, count: np.ndarray, percent: int) -> np.ndarra
     common = count >= FREQUENT
     prefix = n - _needed(n, percent) + 1
     keys = [tokens[:prefix][(count[:prefix] > 1) & ~common[:prefix]]]
+    if _needed(n, percent) == 1:
+        keys.append(tokens[:prefix])  # a linked set may share no second token
     if common[prefix - 1]:
-        # the number of groups depends on the size band; a linked set is in the same or the next one
-        bands = {_needed(n, percent).bit_length(), (100 * n // percent).bit_length()}
+        # the number of groups depends on the size band; a linked set is in one of these
+        bands = range(_needed(n, percent).bit_length(), (100 * n // percent).bit_length() + 1)
         for groups in {max(1, (1 << band) // 16) for band in bands}:
             longer = tokens[: prefix + groups]
             keys.append(_pairs(longer[common[: prefix + groups]], groups))

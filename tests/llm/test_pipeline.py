@@ -38,7 +38,7 @@ def test_documents_without_labels_stay(spark):
 
 
 def test_documents_without_an_id_stay(spark):
-    rows = [(None, "one text without an id"), (None, "another text, without one too"), (None, "one text without an id"), (1, "a text"), (1, "a text")]
+    rows = [(None, "one text without an id"), (None, "another text, without one too"), (None, "one text without an id"), (1, "a text"), (1, "a text"), (1, "and a different one")]
     docs = spark.createDataFrame(rows, "doc_id long, text string")
     left = corpus_pipeline.keep_one_of_each_group(spark, docs, "").collect()
-    assert sorted(r["text"] for r in left) == ["a text", "another text, without one too", "one text without an id"]
+    assert sorted(r["text"] for r in left) == ["a text", "and a different one", "another text, without one too", "one text without an id"]

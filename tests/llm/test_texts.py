@@ -251,20 +251,28 @@ def test_similar_groups(docs, nothing, texts, monkeypatch):
     assert jaccard_join.similar_groups(nothing).count() == 0
 
 
-def test_linked_sets_share_an_index_entry():
+@pytest.mark.parametrize("percent", [40, 50, 60, 70, 85])
+@pytest.mark.parametrize("held", [[2, 5, 2000, 3000], [2000, 3000]])
+def test_linked_sets_share_an_index_entry(percent, held):
+    """Sets that differ by replaced tokens, or by tokens that one of them lacks."""
     rnd = np.random.default_rng(2)
-    count = {}
-    for n in (7, 20, 90, 400):
-        for _ in range(30):
+    count, met = {}, 0
+    for n in (1, 2, 3, 5, 7, 20, 90, 400):
+        for i in range(30):
             one = np.unique(rnd.integers(0, 2**63, n).astype(np.uint64))
-            changes = int(n * 0.15 / 1.85)
-            two = np.unique(np.concatenate((rnd.permutation(one)[changes:], rnd.integers(0, 2**63, changes).astype(np.uint64))))
-            if 100 * len(np.intersect1d(one, two)) < 85 * len(np.union1d(one, two)) or np.array_equal(one, two):
+            if i % 2:
+                two = np.sort(rnd.permutation(one)[: -(-n * percent // 100)])
+            else:
+                changes = n * (100 - percent) // (100 + percent)
+                two = np.unique(np.concatenate((rnd.permutation(one)[changes:], rnd.integers(0, 2**63, changes).astype(np.uint64))))
+            if 100 * len(np.intersect1d(one, two)) < percent * len(np.union1d(one, two)) or np.array_equal(one, two):
                 continue
             for token in np.union1d(one, two).tolist():
-                count[token] = int(rnd.choice([2, 5, 2000, 3000]))
-            keys = [jaccard_join.index_keys(s, np.array([count[t] for t in s.tolist()]), 85) for s in (one, two)]
+                count[token] = int(rnd.choice(held))
+            keys = [jaccard_join.index_keys(s, np.array([count[t] for t in s.tolist()]), percent) for s in (one, two)]
             assert len(np.intersect1d(*keys))
+            met += 1
+    assert met > 60
 
 
 def test_language_id(spark, docs, nothing):
@@ -382,6 +390,16 @@ def test_page_text(spark):
     assert html_text.extract(pages.where("false")).count() == 0
 
 
+@pytest.mark.parametrize(
+    "element",
+    ['article class="post category-social"', 'article class="post comments-open"', 'div id="content" class="with-sidebar"'],
+)
+def test_names_that_describe_an_article_keep_it(element):
+    """The page is made up for the test."""
+    page = f'<body><div class="main-nav">Menu</div><{element}><p>The text.</p><div class="comments">Nice!</div></{element.split()[0]}></body>'
+    assert [" ".join(block.words) for block in html_text.blocks(page)] == ["The text."]
+
+
 def test_page_text_of_large_sites(spark, monkeypatch):
     # made-up pages: a notice on 3 of 40 pages, one on 2 pages, a menu on all, and a page published many times
     rnd = random.Random(9)
