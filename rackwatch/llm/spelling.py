@@ -27,8 +27,8 @@ from rackwatch.session import written
 
 RUN = re.compile("[A-Za-zÀ-ÿ]+")
 SHORTEST, LONGEST = 2, 5  # letters of a gram; words need as many letters as the longest
-HELD = 500_000  # words that a task counts before it hands them on
-PAIRS = 1 << 20  # pairs verified at once
+HELD = 250_000  # words that a task counts before it hands them on
+PAIRS = 1 << 18  # pairs verified at once
 
 
 def word_counts(docs: DataFrame, text_col: str = "text") -> DataFrame:
