@@ -23,6 +23,7 @@ from rackwatch.session import exists, write_whole
 from rackwatch.sources.sinks import notification_messages
 from rackwatch.sources.tables import stream_folder
 from rackwatch.sources.topic import parse_telemetry
+from rackwatch.streaming.continued_detection import continue_detection, timer_state
 from rackwatch.streaming.incident_stream import detect_stream
 
 AVAILABLE_NOW = {"availableNow": True}
@@ -171,10 +172,18 @@ def incident_query(
     watermark: str = "10 minutes",
     trigger: dict | None = AVAILABLE_NOW,
     event_time_order: bool = False,
+    known: DataFrame | None = None,
 ) -> StreamingQuery:
-    """Incident events appended per micro-batch, and the notification feed."""
+    """Incident events appended per micro-batch, and the notification feed.
+
+    With ``known``, the machines that table detection leaves, the stream goes on
+    from there instead of starting blank.
+    """
     banded = rules.with_band(rules.rule_values(valid_stream, cfg.rules))
-    events = detect_stream(banded, cfg, watermark, event_time_order)
+    if known is None:
+        events = detect_stream(banded, cfg, watermark, event_time_order)
+    else:
+        events = continue_detection(banded, known, cfg, watermark)
 
     def write(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
@@ -184,7 +193,11 @@ def incident_query(
         finally:
             batch.unpersist()
 
-    return _writer(events, checkpoint, trigger).foreachBatch(write).start()
+    writer = _writer(events, checkpoint, trigger).foreachBatch(write)
+    if known is None:
+        return writer.start()
+    with timer_state(valid_stream.sparkSession):
+        return writer.start()
 
 
 def show_events(
