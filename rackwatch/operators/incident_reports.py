@@ -256,3 +256,57 @@ def fleet_status(valid: DataFrame, state: DataFrame) -> DataFrame:
         F.coalesce(F.col("open_incidents"), F.lit(0)).cast("long").alias("open_incidents"),
         F.when(F.col("_worst") == 2, "CRITICAL").when(F.col("_worst") == 1, "WARNING").alias("worst_severity"),
     )
+
+
+def incident_cascades(
+    events: DataFrame, history: DataFrame, within_minutes: int = 10, config: IncidentConfig = DEFAULT_INCIDENTS
+) -> DataFrame:
+    """How often an incident of one type follows one of another on the same server, and how soon.
+
+    Each opening has the stretch of time for which it is the next of its type, at most
+    ``within_minutes`` long.  Stretches of one server and type don't overlap, so a reading or
+    another opening meets each type at most once.  They are matched by server and span of time.
+    ``lift`` compares with how often such an opening follows any reading.
+    """
+    span = within_minutes * 60_000_000
+    openings = written(
+        events.where(F.col("event_type") == OPENED).select(
+            "server_id", "incident_type", F.unix_micros(parse_utc_text(F.col("timestamp"))).alias("at")
+        ),
+        "openings",
+    )
+    previous = F.lag("at").over(Window.partitionBy("server_id", "incident_type").orderBy("at"))
+    stretches = openings.select(
+        "server_id",
+        F.col("incident_type").alias("next_type"),
+        F.greatest(F.col("at") - span, previous).alias("from"),
+        F.col("at").alias("next_at"),
+    ).withColumn("part", F.explode(F.sequence(F.floor(F.col("from") / span), F.floor((F.col("next_at") - 1) / span))))
+
+    def followed(points: DataFrame) -> DataFrame:
+        """Each point with the openings that come next within the time."""
+        inside = (F.col("at") >= F.col("from")) & (F.col("at") < F.col("next_at"))
+        return points.withColumn("part", F.floor(F.col("at") / span)).join(stretches, ["server_id", "part"]).where(inside)
+
+    kinds = events.sparkSession.createDataFrame([(rule.incident_type,) for rule in config.rules], "first_type string")
+    pairs = kinds.join(kinds.toDF("next_type"), F.col("first_type") != F.col("next_type"))
+    opened = openings.groupBy(F.col("incident_type").alias("first_type")).agg(F.count("*").alias("incidents"))
+    after = (
+        followed(openings.withColumnRenamed("incident_type", "first_type"))
+        .groupBy("first_type", "next_type")
+        .agg(F.count("*").alias("followed"), F.median((F.col("next_at") - F.col("at")) / 1e6).alias("median_delay_seconds"))
+    )
+    readings = history.select("server_id", F.unix_micros("timestamp").alias("at"))
+    usual = followed(readings).groupBy("next_type").agg(F.count("*").alias("usual"))
+    shares = (
+        pairs.join(opened, "first_type", "left")
+        .join(after, ["first_type", "next_type"], "left")
+        .join(usual, "next_type", "left")
+        .na.fill(0, ["incidents", "followed", "usual"])
+        .withColumn("followed_share", F.try_divide("followed", "incidents"))
+        .withColumn("usual_share", F.try_divide(F.col("usual"), history.select(F.count("*")).scalar()))
+    )
+    return shares.select(
+        "first_type", "next_type", "incidents", "followed", "followed_share", "usual_share",
+        F.try_divide("followed_share", "usual_share").alias("lift"), "median_delay_seconds",
+    )

@@ -251,3 +251,34 @@ def smooth_metric(
         "value",
         (F.pow(F.lit(decay), F.col("k")) * F.col("s_in") + F.col("local")).alias("smoothed"),
     )
+
+
+def reading_spans(
+    readings: DataFrame, silence_minutes: float = 30.0, slice_seconds: int = 3600, chunk_seconds: int = CHUNK_SECONDS
+) -> DataFrame:
+    """The time for which each reading holds, cut into slices of the clock.
+
+    A reading holds until its server's next one, if that comes before
+    ``silence_minutes`` are over, and else for no time.  Adds ``slice``, the slice's
+    number since 1970, and the bounds ``from_us`` and ``to_us`` of the part in it.
+    """
+    time = F.unix_micros("timestamp")
+    within = Window.partitionBy("server_id", "chunk").orderBy("from_us")
+    df = readings.select("*", time.alias("from_us"), chunk_of(F.col("timestamp"), chunk_seconds).alias("chunk"))
+    later = df.groupBy("server_id", "chunk").agg(F.min("from_us").alias("first_us"))
+    later = later.withColumn("later_us", F.lead("first_us").over(Window.partitionBy("server_id").orderBy("chunk")))
+    df = df.join(later.drop("first_us"), ["server_id", "chunk"]).withColumn(
+        "to_us", F.coalesce(F.lead("from_us").over(within), "later_us")
+    )
+    df = df.where((F.col("to_us") > F.col("from_us")) & (F.col("to_us") - F.col("from_us") < silence_minutes * 60_000_000))
+    return cut_into_slices(df.drop("chunk", "later_us"), slice_seconds)
+
+
+def cut_into_slices(spans: DataFrame, slice_seconds: int) -> DataFrame:
+    """Spans ``from_us`` to ``to_us`` cut at every multiple of ``slice_seconds``, with the number of the ``slice``."""
+    width = slice_seconds * 1_000_000
+    numbers = F.sequence(F.floor(F.col("from_us") / width), F.floor((F.col("to_us") - 1) / width))
+    start = F.col("slice") * width
+    return spans.withColumn("slice", F.explode(numbers)).withColumns(
+        {"from_us": F.greatest("from_us", start), "to_us": F.least(F.col("to_us"), start + width)}
+    )

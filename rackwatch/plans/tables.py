@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rackwatch.config import DEFAULT_INCIDENTS, IncidentConfig
-from rackwatch.operators import audits, faults, forecast, history, incident_reports, incidents, quality, rules, series, windows
+from rackwatch.operators import audits, capacity, faults, forecast, history, incident_reports, incidents, quality, rules, series, windows
 from rackwatch.session import exists, new_work_dir, use_utc, written
 from rackwatch.sources import sinks, tables
 from rackwatch.config import METRICS, TELEMETRY_SCHEMA
@@ -195,6 +195,35 @@ def telemetry_history_table(spark: SparkSession, root: str, output_path: str | N
     return history.read_history(spark, path)
 
 
+def rack_power_report(spark: SparkSession, root: str) -> DataFrame:
+    """Energy use and highest simultaneous draw per rack and hour."""
+    return capacity.rack_power(telemetry_history_table(spark, root))
+
+
+def availability_report(spark: SparkSession, root: str) -> DataFrame:
+    """How long each listed server was in service, reporting and free of critical incidents, by date."""
+    readings = telemetry_history_table(spark, root)
+    phased, _ = incidents.detection_frames(rules.with_band(rules.rule_values(readings)))
+    states = phased.groupBy("server_id", "timestamp").agg(F.bool_or(F.col("phase") == incidents.CRITICAL).alias("critical"))
+    return capacity.availability(written(states, "states"), tables.read_inventory(spark, root))
+
+
+def capacity_report(spark: SparkSession, root: str, output_path: str | None = None) -> DataFrame:
+    """Load percentiles by date, from hourly summaries that each merge into the history renews."""
+    base = output_path or new_work_dir(spark, "capacity")
+    for readings in (valid(spark, root), audits.valid_messages(feed(spark, root))):
+        history.merge_readings(readings, f"{base}/readings")
+        capacity.renew_summaries(history.read_history(spark, f"{base}/readings"), readings, f"{base}/summaries")
+    return capacity.capacity_report(spark.read.schema(capacity.SUMMARY).parquet(f"{base}/summaries"))
+
+
+def incident_cascades_report(spark: SparkSession, root: str) -> DataFrame:
+    """Which incident types tend to follow which on a server."""
+    readings = telemetry_history_table(spark, root)
+    _, events = incidents.detection_frames(rules.with_band(rules.rule_values(readings)))
+    return incident_reports.incident_cascades(incidents.project_events(events), readings)
+
+
 def sample_gaps_report(spark: SparkSession, root: str) -> DataFrame:
     return series.sample_gaps(valid(spark, root))
 
