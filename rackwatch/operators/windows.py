@@ -11,11 +11,12 @@ depend on partitioning or summation order.
 
 from __future__ import annotations
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rackwatch.config import METRICS, OPERATING_RANGES
-from rackwatch.functions.formats import exact_avg_2dp, round_2dp
+from rackwatch.functions.formats import EXACT, exact_avg_2dp, round_2dp
 
 WINDOW_LENGTH = "10 minutes"
 WINDOW_SLIDE = "1 minute"
@@ -47,33 +48,50 @@ def sliding_window(valid: DataFrame, length: str = WINDOW_LENGTH, slide: str = W
     )
 
 
+def _by_window(valid: DataFrame, keys: list[str], means: dict[str, str], peaks: dict[str, str], length: str, slide: str) -> DataFrame:
+    """Means and maxima, named ``{result: metric}``, per window and ``keys``.
+
+    On tables, readings are first added up per slide; a window is then put together from
+    the sums of its slides, so readings themselves are not repeated for each window.
+    """
+    whole_slides = pd.Timedelta(length) % pd.Timedelta(slide) == pd.Timedelta(0)
+    if valid.isStreaming or not whole_slides:
+        grouped = valid.groupBy(_window(length, slide).alias("window"), *keys).agg(
+            *[exact_avg_2dp(F.col(m)).alias(name) for name, m in means.items()],
+            *[round_2dp(F.max(m)).alias(name) for name, m in peaks.items()],
+        )
+        return _flat(grouped, *keys, *means, *peaks)
+    slides = valid.groupBy(F.window("timestamp", slide).alias("slide"), *keys).agg(
+        *[F.sum(F.col(m).cast(EXACT)).alias(name) for name, m in means.items()],
+        *[F.max(m).alias(name) for name, m in peaks.items()],
+        F.count("*").alias("readings"),
+    )
+    readings = F.sum("readings").cast("decimal(10,0)")
+    grouped = slides.groupBy(F.window("slide.start", length, slide).alias("window"), *keys).agg(
+        *[F.round(F.sum(name).cast("decimal(24,10)") / readings, 2).cast("double").alias(name) for name in means],
+        *[round_2dp(F.max(name)).alias(name) for name in peaks],
+    )
+    return _flat(grouped, *keys, *means, *peaks)
+
+
 def server_cpu(valid: DataFrame, length: str = WINDOW_LENGTH, slide: str = WINDOW_SLIDE) -> DataFrame:
     """Average and peak CPU per (window, server_id, rack_id)."""
-    agg = valid.groupBy(_window(length, slide).alias("window"), "server_id", "rack_id").agg(
-        exact_avg_2dp(F.col("cpu_utilization")).alias("avg_cpu_utilization"),
-        round_2dp(F.max("cpu_utilization")).alias("max_cpu_utilization"),
-    )
-    return _flat(agg, "server_id", "rack_id", "avg_cpu_utilization", "max_cpu_utilization")
+    means, peaks = {"avg_cpu_utilization": "cpu_utilization"}, {"max_cpu_utilization": "cpu_utilization"}
+    return _by_window(valid, ["server_id", "rack_id"], means, peaks, length, slide)
 
 
 def server_memory_power(
     valid: DataFrame, length: str = WINDOW_LENGTH, slide: str = WINDOW_SLIDE
 ) -> DataFrame:
     """Average memory use and power draw per (window, server_id); rack ignored."""
-    agg = valid.groupBy(_window(length, slide).alias("window"), "server_id").agg(
-        exact_avg_2dp(F.col("memory_utilization")).alias("avg_memory_utilization"),
-        exact_avg_2dp(F.col("power_consumption")).alias("avg_power_consumption"),
-    )
-    return _flat(agg, "server_id", "avg_memory_utilization", "avg_power_consumption")
+    means = {"avg_memory_utilization": "memory_utilization", "avg_power_consumption": "power_consumption"}
+    return _by_window(valid, ["server_id"], means, {}, length, slide)
 
 
 def rack_thermal(valid: DataFrame, length: str = WINDOW_LENGTH, slide: str = WINDOW_SLIDE) -> DataFrame:
     """Average (over readings, not servers) and peak temperature per (window, rack)."""
-    agg = valid.groupBy(_window(length, slide).alias("window"), "rack_id").agg(
-        exact_avg_2dp(F.col("temperature")).alias("avg_rack_temperature"),
-        round_2dp(F.max("temperature")).alias("max_rack_temperature"),
-    )
-    return _flat(agg, "rack_id", "avg_rack_temperature", "max_rack_temperature")
+    means, peaks = {"avg_rack_temperature": "temperature"}, {"max_rack_temperature": "temperature"}
+    return _by_window(valid, ["rack_id"], means, peaks, length, slide)
 
 
 ANALYTICS = {

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rackwatch.config import DEFAULT_INCIDENTS, IncidentConfig
-from rackwatch.operators import audits, capacity, faults, forecast, history, incident_reports, incidents, quality, rules, series, windows
+from rackwatch.operators import audits, capacity, faults, forecast, history, incident_reports, incidents, quality, recovery, rules, series, windows
 from rackwatch.session import exists, new_work_dir, use_utc, written
 from rackwatch.sources import sinks, tables
 from rackwatch.config import METRICS, TELEMETRY_SCHEMA
@@ -195,6 +195,19 @@ def telemetry_history_table(spark: SparkSession, root: str, output_path: str | N
     return history.read_history(spark, path)
 
 
+def recovered_messages_table(spark: SparkSession, root: str, output_path: str | None = None) -> DataFrame:
+    """Quarantined messages of the topic that could be repaired.
+
+    One write makes both tables: the repaired readings in ``recovered=true``, and in
+    ``recovered=false`` the messages that stay in quarantine, with their failed checks.
+    """
+    path = output_path or f"{new_work_dir(spark, 'recovery')}/messages"
+    found = recovery.recover(feed(spark, root), telemetry_history_table(spark, root))
+    found.write.mode("overwrite").partitionBy("recovered").parquet(path)
+    repaired = _read_part(spark, f"{path}/recovered=true", found.drop("recovered").schema)
+    return repaired.withColumnRenamed("failed_checks", "repaired")
+
+
 def rack_power_report(spark: SparkSession, root: str) -> DataFrame:
     """Energy use and highest simultaneous draw per rack and hour."""
     return capacity.rack_power(telemetry_history_table(spark, root))

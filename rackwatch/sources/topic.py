@@ -84,7 +84,7 @@ def _number(metric: str) -> Column:
 _NOT_A_STRING = r"^(-?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?|true|false|\{.*|\[.*)$"
 
 
-def _strict_metric(raw: Column) -> Column:
+def strict_metric(raw: Column) -> Column:
     """A JSON number, or a string whose trimmed text is a decimal number.
 
     ``raw`` is the field's text from a map parse: a number's text, a
@@ -123,7 +123,7 @@ def strict_parse_columns(feed: DataFrame) -> DataFrame:
         by_shape = ~raw(c).rlike(_NOT_A_STRING)
         return raw(c).isNotNull() & F.when(F.col("_v").isNotNull(), kind == "STRING").otherwise(by_shape)
 
-    metrics = {m: _strict_metric(raw(m)) for m in METRICS}
+    metrics = {m: strict_metric(raw(m)) for m in METRICS}
     ts = parse_iso_timestamp(raw("timestamp"))
     # every fault of a message, in field order; each check appears once
     problems = F.array_compact(
