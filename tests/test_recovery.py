@@ -19,7 +19,7 @@ def test_each_repair(spark):
         return (NOON + dt.timedelta(minutes=minute), "S1", rack, *{**GOOD, "cpu_utilization": cpu}.values())
 
     history = spark.createDataFrame([reading(-70, 99.0), reading(-10, 20.0), reading(30, 60.0, "R2"), reading(31, 70.0)], TELEMETRY_SCHEMA)
-    # minute, changes to a good message, repaired columns and their values (None: stays in quarantine)
+    # minute, changes to a good message, repaired columns and their values; or the failed checks, if it stays in quarantine
     cases = [
         (0, {"cpu_utilization": None}, {"cpu_utilization": 20.0}),  # the reading after is exactly half an hour away
         (10, {"cpu_utilization": None}, {"cpu_utilization": 40.0}),
@@ -28,10 +28,10 @@ def test_each_repair(spark):
         (20, {"cpu_utilization": None}, {"cpu_utilization": 60.0}),  # the reading before is exactly half an hour away
         (45, {"cpu_utilization": None, "fan_speed": "2500"}, {"cpu_utilization": 70.0, "fan_speed": 2500.0}),
         (300, {"temperature": 51.5, "disk_read": " 900 "}, {"temperature": 50.0, "disk_read": 800.0}),
-        (300, {"temperature": None, "disk_read": "5"}, None),
-        (0, {"server_id": ""}, None),
-        (0, {"timestamp": "soon"}, None),
-        (0, {"server_id": "s1", "rack_id": None}, None),
+        (300, {"temperature": None, "disk_read": "5"}, ["temperature", "disk_read"]),
+        (0, {"server_id": ""}, ["server_id"]),
+        (0, {"timestamp": "soon"}, ["timestamp"]),
+        (0, {"server_id": "s1", "rack_id": None}, ["rack_id"]),
     ]
     messages = []
     for offset, (minute, changes, _) in enumerate(cases):
@@ -40,14 +40,12 @@ def test_each_repair(spark):
         messages.append((b"S1", json.dumps(value).encode(), "t", 0, offset, NOON, 0, None))
     found = {r.offset: r for r in recovery.recover(spark.createDataFrame(messages, FEED_SCHEMA), history).collect()}
     assert len(found) == len(cases)
-    for offset, (_, changes, repaired) in enumerate(cases):
+    for offset, (_, _, repaired) in enumerate(cases):
         row = found[offset]
-        assert row.recovered == (repaired is not None)
-        if repaired is None:
-            assert set(row.failed_checks) == set(changes)
-        else:
+        assert row.recovered == isinstance(repaired, dict)
+        assert row.failed_checks == list(repaired)
+        if row.recovered:
             expected = {"rack_id": "R9", **GOOD, **repaired}
-            assert row.failed_checks == list(repaired)
             assert {c: row[c] for c in expected} == {c: v if c == "rack_id" else pytest.approx(v) for c, v in expected.items()}
 
 
