@@ -19,15 +19,14 @@ from rackwatch.operators import incidents, rules
 from rackwatch.session import written
 
 AHEAD = 10 * 60 * 1_000_000  # microseconds: how far the forecast and its look back reach
-CHUNK = 3600 * 1_000_000
 FEATURES = ("now", "average", "highest", "rise")
 PRIOR = (-4.0, 4.0, 0.0, 0.0, 0.0)  # weights to start from: the risk rises with the worst value
 START, READING, END = 0, 1, 2  # order of what happens at the same time
 
 
 def _chunks(first: Column, last: Column) -> Column:
-    """One row per hour from ``first`` to ``last``."""
-    return F.explode(F.sequence(F.floor(first / CHUNK), F.floor(last / CHUNK))).alias("chunk")
+    """One row per ten minutes from ``first`` to ``last``."""
+    return F.explode(F.sequence(F.floor(first / AHEAD), F.floor(last / AHEAD))).alias("chunk")
 
 
 def labelled_readings(valid: DataFrame, config: IncidentConfig = DEFAULT_INCIDENTS) -> DataFrame:
@@ -35,32 +34,33 @@ def labelled_readings(valid: DataFrame, config: IncidentConfig = DEFAULT_INCIDEN
 
     Readings from a notification to the close of its incident are left out, as
     there is nothing to warn of.  Features use only the server's readings up to
-    that time.  A server's hours are handled apart: each also gets the readings
-    of the ten minutes before it, and the incidents and notifications that
-    reach into it.
+    that time.  Each ten minutes of a server are handled apart, with the
+    incidents and notifications that reach into them.  They also get the readings
+    of the ten minutes before, ten minutes later than they were: a reading looks
+    back on its own ten minutes up to itself, and on those earlier readings from
+    its own time on.  Both are running values, so the work grows with the readings.
     """
     ratios = [rules.metric_value(r.metric_field) / r.critical for r in config.rules]
     now = F.greatest(*ratios) if len(ratios) > 1 else ratios[0]
     readings = written(valid.select("server_id", F.unix_micros("timestamp").alias("time"), now.alias("now")), "forecast-readings")
     values = rules.with_band(rules.rule_values(valid, config.rules))
     _, events = incidents.detection_frames(values, config, incidents.latest_timestamp(valid))
-    key = Window.partitionBy("server_id", "incident_type").orderBy("pos", "sub")
+    key = Window.partitionBy("server_id", "incident_type").orderBy(F.desc("pos"), F.desc("sub"))
     time = F.unix_micros("timestamp")
     closed = F.when(F.col("event_type") == incidents.CLOSED, time)
-    close = F.first(closed, ignorenulls=True).over(key.rowsBetween(1, Window.unboundedFollowing))
+    close = F.last(closed, ignorenulls=True).over(key.rowsBetween(Window.unboundedPreceding, -1))
     alerts = events.select("server_id", "notification_required", time.alias("time"), close.alias("close")).where("notification_required")
     alerts = written(alerts.drop("notification_required"), "forecast-alerts")
     last = readings.select(F.max("time")).scalar()
 
     time, none = F.col("time"), F.lit(None)
-    rows = readings.select("server_id", "time", "now", _chunks(time, time + AHEAD))
-    rows = rows.select(
-        "server_id", "chunk", "time", F.lit(READING).alias("kind"), "now", F.lit(0).alias("open"), none.cast("long").alias("alert"),
-        (F.floor(time / CHUNK) == F.col("chunk")).alias("own"),
+    rows = readings.select("server_id", "now", F.posexplode(F.array(time, time + AHEAD)).alias("earlier", "time")).select(
+        "server_id", F.floor(time / AHEAD).alias("chunk"), "time", F.lit(READING).alias("kind"), "now", F.lit(0).alias("open"),
+        none.cast("long").alias("alert"), (F.col("earlier") == 0).alias("own"),
     )
     spans = alerts.select("server_id", "time", F.coalesce("close", last, "time").alias("close"))
     spans = spans.select("*", _chunks(time, F.greatest("time", "close")))
-    begin = F.greatest(time, F.col("chunk") * CHUNK)
+    begin = F.greatest(time, F.col("chunk") * AHEAD)
 
     def mark(df: DataFrame, at: Column, kind: int, change: int, alert: Column) -> DataFrame:
         return df.select(
@@ -74,16 +74,22 @@ def labelled_readings(valid: DataFrame, config: IncidentConfig = DEFAULT_INCIDEN
         .unionByName(mark(spans, F.col("close"), END, -1, none))
         .unionByName(mark(coming, time, START, 0, time))
     )
-    hour = Window.partitionBy("server_id", "chunk")
-    order = hour.orderBy("time", "kind")
-    before = hour.orderBy("time").rangeBetween(-AHEAD, Window.currentRow)
-    described = rows.select(
-        "*",
-        F.sum("open").over(order.rowsBetween(Window.unboundedPreceding, Window.currentRow)).alias("opened"),
-        F.min("alert").over(order.rowsBetween(1, Window.unboundedFollowing)).alias("next"),
-        F.avg("now").over(before).alias("average"),
-        F.max("now").over(before).alias("highest"),
-        F.min("now").over(before).alias("lowest"),
+    # both include the rows of the same time and kind
+    chunk = Window.partitionBy("server_id", "chunk")
+    until, since = chunk.orderBy("time", "kind"), chunk.orderBy(F.desc("time"), F.desc("kind"))
+    measures = {"total": F.sum, "readings": F.count, "highest": F.max, "lowest": F.min}
+    own, earlier = F.when(F.col("own"), F.col("now")), F.when(~F.col("own"), F.col("now"))
+    looked_back = rows.select(
+        "*", F.min("alert").over(since).alias("next"), *[of(earlier).over(since).alias(f"earlier_{name}") for name, of in measures.items()]
+    )
+    described = looked_back.select(
+        "*", F.sum("open").over(until).alias("opened"), *[of(own).over(until).alias(name) for name, of in measures.items()]
+    ).withColumns(
+        {
+            "average": (F.col("total") + F.coalesce("earlier_total", F.lit(0.0))) / (F.col("readings") + F.col("earlier_readings")),
+            "highest": F.greatest("highest", "earlier_highest"),
+            "lowest": F.least("lowest", "earlier_lowest"),
+        }
     )
     return described.where("own AND opened = 0").select(
         "server_id",

@@ -1,6 +1,7 @@
 """The risk forecast: what counts as followed, what it may look at, what it learns."""
 
 import datetime as dt
+import re
 
 from pyspark.sql import functions as F
 
@@ -43,6 +44,13 @@ def test_features_do_not_look_ahead(spark):
     assert abs(part[14]["rise"] - 10 / 90) < 1e-9
 
 
+def test_work_grows_with_the_readings(spark):
+    """Running values start at a window's first row; Spark works out those of other frames anew for each row."""
+    plan = forecast.labelled_readings(_readings(spark, [50.0]))._jdf.queryExecution().toString()
+    frames = re.findall(r"specifiedwindowframe\(\w+, (\S+)\(\)", plan)
+    assert set(frames) == {"unboundedpreceding$"}
+
+
 def test_learns_what_comes_before_notifications(spark):
     rows = [(float(i % 2), 0.5, 0.5, 0.0, i % 2 == 0) for i in range(2000)]  # low values are followed here
     readings = spark.createDataFrame(rows, "now double, average double, highest double, rise double, followed boolean")
