@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from rackwatch.config import DEFAULT_INCIDENTS, IncidentConfig
 from rackwatch.operators import incidents, rules
+from rackwatch.plans import tables
 from tests.incident_model import run_key
 
 BASE = dt.datetime(2026, 8, 25, 10, 0, 0, tzinfo=dt.timezone.utc)
@@ -226,3 +227,11 @@ def test_random_sequences_match_model(spark, config, chunk_seconds):
             assert r.incident_id == f"INC-{when:%Y%m%d}-{server}-CPU-{r.seq:04d}", (server, pos)
             assert r.first_seen == when.strftime("%Y-%m-%dT%H:%M:%SZ"), (server, pos)
         assert [got_phases[server][i + 1] for i in range(len(seq))] == list(want_phases), server
+
+
+def test_more_rule_values_make_more_tasks(spark, data_dir):
+    """Each key and hour stays in one task, and no later step deals the rows anew."""
+    values = rules.with_band(rules.rule_values(tables.valid(spark, f"{data_dir}/sf0.01")))
+    dealt = incidents.spread(values, task_rows=500)
+    assert incidents.confirmation_counts(dealt).rdd.getNumPartitions() == values.count() // 500 > 8
+    assert incidents.confirmation_counts(dealt).exceptAll(incidents.confirmation_counts(values)).count() == 0
