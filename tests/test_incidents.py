@@ -235,3 +235,29 @@ def test_more_rule_values_make_more_tasks(spark, data_dir):
     dealt = incidents.spread(values, task_rows=500)
     assert incidents.confirmation_counts(dealt).rdd.getNumPartitions() == values.count() // 500 > 8
     assert incidents.confirmation_counts(dealt).exceptAll(incidents.confirmation_counts(values)).count() == 0
+
+
+@pytest.mark.parametrize("chunk_seconds", [300, 3600])
+def test_decisive_readings_make_all_events(spark, chunk_seconds):
+    rng = random.Random(11)
+    seqs = {}
+    for k in range(40):
+        t, seq = 0.0, []
+        while len(seq) < 150:
+            value = rng.choice([95.0, 85.0, 78.0, 60.0, 60.0])
+            for _ in range(rng.choice([1, 2, 3, 4, 40])):
+                t += rng.choice([5.0] * 30 + [1800.0])
+                seq.append((t, value if rng.random() < 0.95 else 78.0))
+        seqs[f"SRV{k:03d}"] = seq
+    columns = "server_id string, rack_id string, timestamp timestamp, incident_type string, value double, warning_threshold double, "
+    columns += "critical_threshold double, recovery_threshold double, unit string, code string, rule_order int"
+    banded = rules.with_band(spark.createDataFrame(_rule_rows(seqs), columns))
+    counted = incidents.confirmation_counts(banded, chunk_seconds).localCheckpoint()
+    decisive = incidents.decisive_rows(counted, 3).localCheckpoint()
+    assert decisive.count() < 0.6 * counted.count()
+    as_of = F.lit(BASE + dt.timedelta(days=2))
+    for n in (1, 2, 3):
+        config = IncidentConfig(critical_confirmations=n, warning_confirmations=n, recovery_confirmations=n)
+        found, expected = (incidents.frames_from_counts(rows, config, as_of)[1] for rows in (decisive, counted))
+        assert found.columns == expected.columns and expected.count() > 100
+        assert sorted(map(str, found.collect())) == sorted(map(str, expected.collect()))
