@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Callable, Iterator
+from contextlib import ExitStack
 
 import numpy as np
 import pyarrow as pa
@@ -21,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from rackwatch.llm.hashing import BASE, INVERSE, batches, mix, word_hashes
-from rackwatch.session import written
+from rackwatch.session import passing, written
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -163,21 +164,26 @@ def drop_repeats(docs: DataFrame, min_words: int = 50, id_col: str = "doc_id", t
             )
 
     schema = f"document long, id {id_type}, place long"
-    found = written(keyed.mapInArrow(read, f"{schema}, size long, fingerprint long, content long"), "stretches")
+    stretch = keyed.mapInArrow(read, f"{schema}, size long, fingerprint long, content long")
     differ = (F.min("content") != F.max("content")).alias("differ")
-    shared = written(later(found, "fingerprint", min_words, differ).select("document", "place", "size", "differ", "again"), "shared-stretches")
-    unclear = shared.where("differ").groupBy("document").agg(F.collect_set(F.struct("place", "size")).alias("found"))
-    texts = keyed.join(unclear, "document").select("document", "id", "text", "found")
-    windows = written(texts.mapInArrow(compare, f"{schema}, window long, places array<long>"), "shared-windows")
-    repeats = F.filter("places", lambda place: place - F.col("place") >= min_words)
-    cuts = (
-        shared.where("again AND NOT differ")
-        .select("document", F.array("place").alias("places"), "size")
-        .union(later(windows, "window", min_words).where("again").select("document", "places", F.lit(1)))
-        .union(windows.where(F.size("places") > 1).select("document", repeats, F.lit(1)))
-        .groupBy("document")
-        .agg(F.collect_set(F.struct("places", "size")).alias("cuts"))
-    )
+    with ExitStack() as steps:
+        with passing(stretch, "stretches") as found:
+            several = later(found, "fingerprint", min_words, differ).select("document", "place", "size", "differ", "again")
+            shared = steps.enter_context(passing(several, "shared-stretches"))
+        unclear = shared.where("differ").groupBy("document").agg(F.collect_set(F.struct("place", "size")).alias("found"))
+        texts = keyed.join(unclear, "document").select("document", "id", "text", "found")
+        compared = texts.mapInArrow(compare, f"{schema}, window long, places array<long>")
+        windows = steps.enter_context(passing(compared, "shared-windows"))
+        repeats = F.filter("places", lambda place: place - F.col("place") >= min_words)
+        cuts = written(
+            shared.where("again AND NOT differ")
+            .select("document", F.array("place").alias("places"), "size")
+            .union(later(windows, "window", min_words).where("again").select("document", "places", F.lit(1)))
+            .union(windows.where(F.size("places") > 1).select("document", repeats, F.lit(1)))
+            .groupBy("document")
+            .agg(F.collect_set(F.struct("places", "size")).alias("cuts")),
+            "cuts",
+        )
     row = F.struct(*[F.col(f"`{c}`") for c in columns]).alias("row")
     joined = docs.select(key.alias("document"), row).join(cuts, "document", "left")
     joined = joined.select("row", "cuts")
