@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from rackwatch.config import METRICS
 from rackwatch.operators.series import cut_into_slices, reading_spans
-from rackwatch.session import exists, written
+from rackwatch.session import TASK_ROWS, dealt, exists, written
 
 HOUR = 3600
 SKETCH_SIZE = 800  # rank error about 0.35 %, with 99 % confidence
@@ -53,7 +53,7 @@ def rack_power(history: DataFrame, slice_seconds: int = 600) -> DataFrame:
     )
 
 
-def availability(states: DataFrame, inventory: DataFrame) -> DataFrame:
+def availability(states: DataFrame, inventory: DataFrame, task_rows: int = TASK_ROWS) -> DataFrame:
     """Seconds in service, reporting and in a critical incident, per server and UTC date.
 
     ``states`` has one row per server and reading time, with ``critical``.  Both sides
@@ -78,7 +78,10 @@ def availability(states: DataFrame, inventory: DataFrame) -> DataFrame:
         .where("from_us < to_us")  # what overlaps an earlier inventory row counts once
         .select("server_id", "date", "from_us", "to_us")
     )
-    spans = reading_spans(states).select("server_id", "slice", "critical", F.col("from_us").alias("start"), F.col("to_us").alias("end"))
+    spans = reading_spans(states, task_rows=task_rows).select(
+        "server_id", "slice", "critical", F.col("from_us").alias("start"), F.col("to_us").alias("end")
+    )
+    spans = dealt(spans, ["server_id", "slice"], states.count(), task_rows)
     shared = F.greatest(F.least("to_us", "end") - F.greatest("from_us", "start"), F.lit(0))
     reported = (
         cut_into_slices(service, HOUR)

@@ -18,7 +18,7 @@ from pyspark.sql import types as T
 from pyspark.sql.window import Window
 
 from rackwatch.config import TELEMETRY_COLUMNS
-from rackwatch.session import written
+from rackwatch.session import TASK_ROWS, dealt, written
 
 CHUNK_SECONDS = 3600
 
@@ -254,19 +254,25 @@ def smooth_metric(
 
 
 def reading_spans(
-    readings: DataFrame, silence_minutes: float = 30.0, slice_seconds: int = 3600, chunk_seconds: int = CHUNK_SECONDS
+    readings: DataFrame,
+    silence_minutes: float = 30.0,
+    slice_seconds: int = 3600,
+    chunk_seconds: int = CHUNK_SECONDS,
+    task_rows: int = TASK_ROWS,
 ) -> DataFrame:
     """The time for which each reading holds, cut into slices of the clock.
 
     A reading holds until its server's next one, if that comes before
     ``silence_minutes`` are over, and else for no time.  Adds ``slice``, the slice's
     number since 1970, and the bounds ``from_us`` and ``to_us`` of the part in it.
+    More readings make more tasks; they are counted first, so they should be a table.
     """
     time = F.unix_micros("timestamp")
     within = Window.partitionBy("server_id", "chunk").orderBy("from_us")
     df = readings.select("*", time.alias("from_us"), chunk_of(F.col("timestamp"), chunk_seconds).alias("chunk"))
     later = df.groupBy("server_id", "chunk").agg(F.min("from_us").alias("first_us"))
     later = later.withColumn("later_us", F.lead("first_us").over(Window.partitionBy("server_id").orderBy("chunk")))
+    df = dealt(df, ["server_id", "chunk"], readings.count(), task_rows)
     df = df.join(later.drop("first_us"), ["server_id", "chunk"]).withColumn(
         "to_us", F.coalesce(F.lead("from_us").over(within), "later_us")
     )

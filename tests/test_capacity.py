@@ -89,6 +89,16 @@ def test_availability_second_by_second(spark, readings):
         assert tuple(found[key])[2:] == pytest.approx((whole, reported, critical, (reported - critical) / whole))
 
 
+def test_more_readings_make_more_tasks(spark, readings, capsys):
+    """No step of the availability report holds more of a larger table in one task, and its rows stay the same."""
+    states = spark.createDataFrame([(s, _at(t), c) for s, t, _, _, c in readings], "server_id string, timestamp timestamp, critical boolean")
+    inventory = spark.createDataFrame([(s, "X", None, "p", None, None) for s in "ABCDE"], INVENTORY_SCHEMA)
+    spread = capacity.availability(states, inventory, task_rows=3)
+    spread.explain()
+    assert capsys.readouterr().out.count(f", {len(readings) // 3}), REPARTITION_BY_NUM") == 2  # once by hour of the reading, once by slice
+    assert set(spread.collect()) == set(capacity.availability(states, inventory).collect())
+
+
 def test_percentiles_come_from_summaries_that_late_readings_renew(spark):
     rng = np.random.default_rng(3)
     rows = [(_at(int(i)), f"S{i % 3}", f"R{i % 2}", *[float(v) for v in rng.normal(50, 9, len(METRICS)).round(2)]) for i in range(9000)]
