@@ -130,7 +130,7 @@ def test_percentiles_come_from_summaries_that_late_readings_renew(spark):
             assert (values < row[name]).mean() - 0.01 <= share <= (values <= row[name]).mean() + 0.01
 
 
-def test_cascades_against_every_pair(spark, readings):
+def test_cascades_against_every_pair(spark, readings, capsys):
     rng, kinds = random.Random(8), [rule.incident_type for rule in STANDARD_RULES][:4]
     openings = sorted({(s, rng.choice(kinds), t + rng.choice([0, 0, 1])) for s, t, *_ in readings if rng.random() < 0.6})
     blank = dict.fromkeys(EVENT_SCHEMA.fieldNames())
@@ -145,6 +145,10 @@ def test_cascades_against_every_pair(spark, readings):
         return [min(found) for found in later if found]
 
     found = incident_reports.incident_cascades(events, _table(spark, readings)).collect()
+    spread = incident_reports.incident_cascades(events, _table(spark, readings), task_rows=3)
+    spread.explain()
+    assert f", {len(readings) // 3}), REPARTITION_BY_NUM" in capsys.readouterr().out  # more readings make more tasks
+    assert set(spread.collect()) == set(found)
     assert len({(r.first_type, r.next_type) for r in found}) == len(found) == 20
     for row in found:
         first = [(s, t) for s, k, t in openings if k == row.first_type]
